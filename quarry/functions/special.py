@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 # Coefficients of Wichura's algorithm AS241 (Applied Statistics 37(3), 1988) for the inverse
 # of the standard normal CDF, listed from the constant term upwards.
@@ -90,7 +91,7 @@ def norm_sf(z: Column) -> Column:
     return _norm_sf_udf(z.cast("double"))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_sf_udf(z: pd.Series) -> pd.Series:
     return z.map(lambda v: 0.5 * math.erfc(v / math.sqrt(2.0)) if pd.notna(v) else np.nan)
 
@@ -100,7 +101,7 @@ def norm_sf2(z: Column) -> Column:
     return _norm_sf2_udf(z.cast("double"))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_sf2_udf(z: pd.Series) -> pd.Series:
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else np.nan)
 
@@ -164,13 +165,13 @@ def f_sf_py(f: float, d1: float, d2: float) -> float:
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _student_t_sf2_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([student_t_sf2_py(a, b) if pd.notna(a) and pd.notna(b) else np.nan
                       for a, b in zip(t, df)])
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return pd.Series([f_sf_py(a, b, c) if pd.notna(a) and pd.notna(b) and pd.notna(c) else np.nan
                       for a, b, c in zip(f, d1, d2)])
