@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from quarry.functions.numeric import clamp
 
 
 def _c(col: str | Column) -> Column:
@@ -115,5 +116,5 @@ def denormalize_pixels(arr: str | Column, channels: int, mean: list[float], std:
     """Inverse of the channel normalisation, clamped to [0, 1]."""
     mean_arr = F.array(*[F.lit(float(m)) for m in mean])
     std_arr = F.array(*[F.lit(float(s)) for s in std])
-    return F.transform(_c(arr), lambda x, i: F.least(F.greatest(
-        x * F.get(std_arr, i % channels) + F.get(mean_arr, i % channels), F.lit(0.0)), F.lit(1.0)))
+    return F.transform(_c(arr), lambda x, i: clamp(
+        x * F.get(std_arr, i % channels) + F.get(mean_arr, i % channels), 0.0, 1.0))

@@ -106,7 +106,7 @@ def logit_summary_rows(terms: Sequence[str], w: np.ndarray, cov: np.ndarray, con
         se = math.sqrt(cov[i, i]) if cov[i, i] > 0 else float("nan")
         z = w[i] / se if se and se == se else float("nan")
         p = math.erfc(abs(z) / math.sqrt(2.0)) if z == z else float("nan")
-        rows.append((t, float(w[i]), se, z, p))
+        rows.append((t, float(w[i]), float(se), float(z), float(p)))
     return rows
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.special import norm_ppf, normal_pdf
 from quarry.operators.ordering import with_global_index
 from quarry.operators.quantiles import exact_quantiles
+from quarry.functions.numeric import clamp
 
 
 def _bounds(df: DataFrame, col: str):
@@ -129,7 +130,7 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
             return F.lit(None).cast("int")
         if hi == lo:
             return F.when(F.col(c).isNotNull(), F.lit(1))
-        return F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit((hi - lo) / bins)).cast("int") + 1, F.lit(bins))
+        return clamp(F.floor((F.col(c) - F.lit(lo)) / F.lit((hi - lo) / bins)).cast("int") + 1, hi=F.lit(bins))
 
     binned = df.select(*[bin_of(c).alias(c) for c in cols])
     cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(c2).alias("col_b"),

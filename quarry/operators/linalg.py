@@ -112,22 +112,26 @@ def matmul(a: DataFrame, b: DataFrame, block: int = 4096) -> DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"i": pd.Series([], dtype="int64"), "j": pd.Series([], dtype="int64"),
                                  "v": pd.Series([], dtype="float64")})
-        li, lk = np.unique(left["i"].to_numpy(), return_inverse=True)
-        rk_all = np.union1d(left["j"].to_numpy(), right["i"].to_numpy())
-        rj, rjx = np.unique(right["j"].to_numpy(), return_inverse=True)
-        ka = np.searchsorted(rk_all, left["j"].to_numpy())
-        kb = np.searchsorted(rk_all, right["i"].to_numpy())
+        li, lk = np.unique(left["ai"].to_numpy(), return_inverse=True)
+        rk_all = np.union1d(left["ak"].to_numpy(), right["bk"].to_numpy())
+        rj, rjx = np.unique(right["bj"].to_numpy(), return_inverse=True)
+        ka = np.searchsorted(rk_all, left["ak"].to_numpy())
+        kb = np.searchsorted(rk_all, right["bk"].to_numpy())
         ma = np.zeros((len(li), len(rk_all)))
-        np.add.at(ma, (lk, ka), left["v"].to_numpy(dtype=float, na_value=0.0))
+        np.add.at(ma, (lk, ka), left["av"].to_numpy(dtype=float, na_value=0.0))
         mb = np.zeros((len(rk_all), len(rj)))
-        np.add.at(mb, (kb, rjx), right["v"].to_numpy(dtype=float, na_value=0.0))
+        np.add.at(mb, (kb, rjx), right["bv"].to_numpy(dtype=float, na_value=0.0))
         prod = ma @ mb
         ii, jj = np.meshgrid(li, rj, indexing="ij")
         return pd.DataFrame({"i": ii.ravel().astype("int64"), "j": jj.ravel().astype("int64"),
                              "v": prod.ravel()})
 
-    ga = a.withColumn("_blk", F.floor(F.col("j") / block)).groupBy("_blk")
-    gb = b.withColumn("_blk", F.floor(F.col("i") / block)).groupBy("_blk")
+    # Distinct column names on the two sides keep the cogrouped frames unambiguous when both
+    # factors come from the same table (as in a Gram matrix).
+    left_cells = a.select(F.col("i").alias("ai"), F.col("j").alias("ak"), F.col("v").alias("av"))
+    right_cells = b.select(F.col("i").alias("bk"), F.col("j").alias("bj"), F.col("v").alias("bv"))
+    ga = left_cells.withColumn("_blk", F.floor(F.col("ak") / block)).groupBy("_blk")
+    gb = right_cells.withColumn("_blk", F.floor(F.col("bk") / block)).groupBy("_blk")
     partial = ga.cogroup(gb).applyInPandas(multiply, schema)
     return partial.groupBy("i", "j").agg(F.sum("v").alias("v"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.special import f_sf, norm_ppf, norm_sf, student_t_sf2
 from quarry.operators.ordering import rank_within
 from quarry.operators.profile import to_long
+from quarry.functions.numeric import clamp
 
 
 def _pairs(cols: Sequence[str], ordered: bool, diagonal: bool):
@@ -45,7 +46,7 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], ordered: bool = False)
         k = index.get((a, b), index.get((b, a)))
         denom = F.sqrt(F.col(f"saa{k}") * F.col(f"sbb{k}"))
         r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        r = clamp(r, -1.0, 1.0)
         structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                 F.col(f"n{k}").cast("bigint").alias("n"), r.alias("r")))
     return stats.select(F.inline(F.array(*structs)))
@@ -206,7 +207,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: str, tiebreak: str) -> DataFrame
             .otherwise(F.col("_m") / F.sqrt(F.col("phi"))))
     wsum = rr.groupBy("_grp").agg(F.sum(coef * F.col("_x")).alias("ax"))
     out = g.join(wsum, on="_grp")
-    w = F.least(F.lit(1.0), F.col("ax") ** 2 / F.col("ss"))
+    w = clamp(F.col("ax") ** 2 / F.col("ss"), hi=1.0)
     out = out.withColumn("w", F.when((F.col("n") >= 3) & (F.col("ss") > 0), w))
     out = out.withColumn("p_value", _royston_p(F.col("w"), F.col("n")))
     return out.select(F.col("_grp").alias(by), F.col("n").cast("bigint").alias("n"), "w", "p_value",

@@ -24,6 +24,7 @@ from quarry.operators.relational import (broadcast_if_small, duplicate_count, en
                                          latest_per_key, set_difference)
 from quarry.session import ensure_rdd_checkpoint_dir, read_table, scratch_path
 from quarry.sources.tables import TableSpec, load_typed_table
+from quarry.functions.numeric import clamp
 
 ACTIVITY = ["days_watched", "mean_score", "watching", "completed", "on_hold", "dropped", "plan_to_watch",
             "rewatched", "episodes_watched"]
@@ -409,7 +410,7 @@ def predict(model: RatingModel, rows: DataFrame) -> DataFrame:
     withf = model.factors.transform(scored.withColumn("uidx", F.coalesce("uidx", F.lit(-1)))
                                     .withColumn("sidx", F.coalesce("sidx", F.lit(-1))))
     resid = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)).otherwise(F.col("prediction"))
-    return withf.withColumn("predicted", F.least(F.lit(10.0), F.greatest(F.lit(0.0), lin + resid)))
+    return withf.withColumn("predicted", clamp(lin + resid, 0.0, 10.0))
 
 
 def save_rating_model(model: RatingModel, path: str) -> None:
