@@ -196,3 +196,27 @@ def classification_report(spark: SparkSession, confusion: DataFrame, labels: dic
     acc = sum(cm.get((c, c), 0) for c in classes) / total if total else 0.0
     rows.append(("accuracy", acc, acc, acc, total))
     return spark.createDataFrame(rows, "label string, precision double, recall double, f1 double, support bigint")
+
+
+def random_fourier_features(x: str | Column, w: np.ndarray, b: np.ndarray) -> Column:
+    """Random Fourier features ``sqrt(2/D) cos(x W + b)`` of a numeric array column.
+
+    With ``W`` drawn from N(0, 2 gamma) and ``b`` from U(0, 2 pi), inner products of these
+    features approximate the RBF kernel ``exp(-gamma |x - y|^2)`` (Rahimi and Recht, 2007). The
+    projection is one dense matrix product per Arrow batch.
+    """
+    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.types import ArrayType, DoubleType
+
+    w = np.asarray(w, dtype=float)
+    b = np.asarray(b, dtype=float)
+    scale = math.sqrt(2.0 / w.shape[1])
+
+    @pandas_udf(ArrayType(DoubleType()))
+    def project(arrays: pd.Series) -> pd.Series:
+        if len(arrays) == 0:
+            return pd.Series([], dtype=object)
+        mat = np.vstack([np.asarray(a, dtype=float) for a in arrays])
+        return pd.Series(list(scale * np.cos(mat @ w + b)))
+
+    return project(F.col(x) if isinstance(x, str) else x)

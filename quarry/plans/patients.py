@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.classification import classification_report, confusion_long, gaussian_nb_fit, \
-    gaussian_nb_score, logistic_descent, logistic_irls, logit_summary_rows, probability
+    gaussian_nb_score, logistic_descent, random_fourier_features, logistic_irls, logit_summary_rows, probability
 from quarry.operators.cleaning import impute_group_mode
 from quarry.operators.distributions import pair_density, qq_points
 from quarry.operators.features import apply_scaler, fit_scaler, stable_hash, stratified_folds
@@ -165,23 +165,16 @@ def _fourier_features(d_in: int, n_features: int, gamma: float, seed: int = SEED
 
 
 def _rff_frame(df: DataFrame, w: np.ndarray, b: np.ndarray) -> DataFrame:
-    scale = math.sqrt(2.0 / w.shape[1])
-    x = F.array(*[F.col(c) for c in MODEL_FEATURES])
-    cols = []
-    for j in range(w.shape[1]):
-        z = F.lit(float(b[j]))
-        for i in range(w.shape[0]):
-            z = z + F.lit(float(w[i, j])) * F.get(x, i)
-        cols.append(F.lit(scale) * F.cos(z))
-    return df.select("patient_id", "chd", F.array(*cols).alias("_phi"))
+    x = F.array(*[F.col(c).cast("double") for c in MODEL_FEATURES])
+    return df.select("patient_id", "chd", random_fourier_features(x, w, b).alias("_phi"))
 
 
 def _fit_svm(train: DataFrame, c: float, gamma: float, n_features: int = 200):
     w, b = _fourier_features(len(MODEL_FEATURES), n_features, gamma)
     tr = _rff_frame(train, w, b)
-    n = tr.count()
-    data = tr.withColumn("features", array_to_vector("_phi"))
-    model = LinearSVC(regParam=1.0 / (c * n), maxIter=200, labelCol="chd", featuresCol="features",
+    data = tr.withColumn("features", array_to_vector("_phi")).cache()
+    n = data.count()
+    model = LinearSVC(regParam=1.0 / (c * n), maxIter=100, labelCol="chd", featuresCol="features",
                       standardization=False).fit(data)
     return w, b, model, data
 
