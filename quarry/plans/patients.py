@@ -227,10 +227,32 @@ def _fit_mlp(train: DataFrame, max_iter: int = 300):
     return mlp.fit(data)
 
 
+# Optimiser iteration budgets tried; the network has no weight penalty, so the budget is what
+# limits over-fitting and is chosen on a validation share of the training rows.
+MLP_ITERATIONS = (25, 50, 100, 200)
+
+
+def _accuracy(model, rows: DataFrame) -> float:
+    scored = model.transform(rows.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES))))
+    v = scored.agg(F.avg((F.col("prediction") == F.col("chd")).cast("double"))).first()[0]
+    return float(v) if v is not None else 0.0
+
+
+def choose_mlp_iterations(train: DataFrame, budgets=MLP_ITERATIONS, validation_share: int = 25) -> int:
+    """The iteration budget with the best accuracy on a seeded validation share of the
+    training rows (smallest budget on ties); the test rows are not looked at."""
+    flagged = train.withColumn("_val", (stable_hash(SEED + 1, "patient_id") % 100) < validation_share)
+    fit_rows, val_rows = flagged.where(~F.col("_val")).cache(), flagged.where(F.col("_val")).cache()
+    scores = [(_accuracy(_fit_mlp(fit_rows, b), val_rows), -b) for b in budgets]
+    fit_rows.unpersist()
+    val_rows.unpersist()
+    return -max(scores)[1]
+
+
 def patient_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Dense network (hidden layers 16 and 8, two-class output) with hold-out accuracy."""
     train, test = _standardised_split(spark, root)
-    model = _fit_mlp(train)
+    model = _fit_mlp(train, choose_mlp_iterations(train))
     te = test.withColumn("features", array_to_vector(F.array(*MODEL_FEATURES)))
     acc = model.transform(te).agg(F.count(F.lit(1)).alias("test_rows"),
                                   F.avg((F.col("prediction") == F.col("chd")).cast("double")).alias("accuracy"))
