@@ -6,7 +6,7 @@ All functions build higher-order array expressions (``zip_with``, ``aggregate``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from quarry.functions.numeric import clamp
 
@@ -81,7 +81,11 @@ def unit_vector(a: str | Column) -> Column:
 
 
 def softmax(logits: str | Column) -> Column:
-    """Numerically stable softmax of a logit array."""
+    """Numerically stable softmax of a logit array, as one column expression.
+
+    For several outputs derived from the same probabilities use :func:`decode_scores`, which
+    computes them once per row in stages.
+    """
     arr = _c(logits)
     m = F.array_max(arr)
     ex = F.transform(arr, lambda x: F.exp(x - m))
@@ -89,18 +93,20 @@ def softmax(logits: str | Column) -> Column:
     return F.transform(ex, lambda x: x / total)
 
 
-def decode_scores(logits: str | Column, names: list[str]) -> dict[str, Column]:
-    """Softmax probabilities, the best class (first on ties), its name and its confidence."""
-    probs = softmax(logits)
-    best = F.array_max(probs)
-    best_idx = F.array_position(probs, best) - 1
+def decode_scores(df: DataFrame, logits: str, names: list[str], keep: list[str]) -> DataFrame:
+    """Softmax probabilities, the best class (first on ties), its name and its confidence.
+
+    Built as successive projections so each intermediate array is computed once per row:
+    array expressions with lambdas are expensive, and Spark does not merge projections that
+    would repeat them.
+    """
     name_arr = F.array(*[F.lit(n) for n in names])
-    return {
-        "probabilities": probs,
-        "best_class": best_idx.cast("int"),
-        "best_name": F.get(name_arr, best_idx.cast("int")),
-        "confidence": best,
-    }
+    shifted = df.select(*keep, F.transform(logits, lambda x: F.exp(x - F.array_max(logits))).alias("_ex"))
+    probs = shifted.select(*keep, F.transform("_ex", lambda x: x / array_sum(F.col("_ex"))).alias("probabilities"))
+    best = probs.select(*keep, "probabilities", F.array_max("probabilities").alias("confidence"))
+    idx = (F.array_position("probabilities", F.col("confidence")) - 1).cast("int")
+    return best.select(*keep, idx.alias("best_class"), F.get(name_arr, idx).alias("best_name"),
+                       "confidence", "probabilities")
 
 
 def normalize_pixels(arr: str | Column, channels: int, mean: list[float], std: list[float],

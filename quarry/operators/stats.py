@@ -26,52 +26,57 @@ def _pairs(cols: Sequence[str], ordered: bool, diagonal: bool):
     return list(combinations(cols, 2))
 
 
+def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Co-moments of each column pair over the rows where both values are present:
+    ``(col_a, col_b, n, sxy, sxx, syy)``, with x = col_a and y = col_b.
+
+    Every row is expanded to one small struct per pair and grouped by the pair. The grouping
+    key has as many values as there are pairs, so map-side partial aggregation reduces each
+    task's rows to one buffer per pair before anything is shuffled, and the generated code
+    stays small however many pairs there are.
+    """
+    base = df.select(*[F.col(c).cast("double").alias(c) for c in {c for p in pairs for c in p}])
+    cells = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                               F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    long = base.select(F.inline(cells))
+    return long.groupBy("col_a", "col_b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str], ordered: bool = False) -> DataFrame:
     """Pearson r for column pairs over rows where both are present, from one aggregate.
 
     r = Sxy / sqrt(Sxx * Syy); null with fewer than two complete rows or a constant column.
     Rows: (col_a, col_b, n, r).
     """
-    pairs = _pairs(cols, ordered, diagonal=False)
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for k, (a, b) in enumerate(combinations(cols, 2)):
-        ya, xb = F.col(a), F.col(b)
-        aggs += [F.regr_count(ya, xb).alias(f"n{k}"), F.regr_sxy(ya, xb).alias(f"sxy{k}"),
-                 F.regr_syy(ya, xb).alias(f"saa{k}"), F.regr_sxx(ya, xb).alias(f"sbb{k}")]
-    stats = base.agg(*aggs)
-    index = {pair: k for k, pair in enumerate(combinations(cols, 2))}
-    structs = []
-    for a, b in pairs:
-        k = index.get((a, b), index.get((b, a)))
-        denom = F.sqrt(F.col(f"saa{k}") * F.col(f"sbb{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        r = clamp(r, -1.0, 1.0)
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"n{k}").cast("bigint").alias("n"), r.alias("r")))
-    return stats.select(F.inline(F.array(*structs)))
+    spark = df.sparkSession
+    upper = list(combinations(cols, 2))
+    m = _pair_moments(df, upper)
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = clamp(F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom), -1.0, 1.0)
+    stats = m.select("col_a", "col_b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    if not ordered:
+        return stats
+    # Both orders of each pair: the per-pair table is tiny (one row per pair).
+    swapped = stats.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
+    wanted = spark.createDataFrame(_pairs(cols, True, diagonal=False), "col_a string, col_b string")
+    return wanted.join(stats.unionByName(swapped), on=["col_a", "col_b"], how="left")
 
 
 def covariance_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample covariance (divisor n - 1) of every ordered pair, diagonal included, over rows
     where both values are present. Rows: (col_a, col_b, n, cov)."""
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    spark = df.sparkSession
     upper = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(upper):
-        aggs += [F.regr_count(F.col(a), F.col(b)).alias(f"n{k}"),
-                 F.regr_sxy(F.col(a), F.col(b)).alias(f"s{k}")]
-    stats = base.agg(*aggs)
-    index = {pair: k for k, pair in enumerate(upper)}
-    structs = []
-    for a in cols:
-        for b in cols:
-            k = index.get((a, b), index.get((b, a)))
-            n = F.col(f"n{k}")
-            cov = F.when(n >= 2, F.col(f"s{k}") / (n - 1))
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    n.cast("bigint").alias("n"), cov.alias("cov")))
-    return stats.select(F.inline(F.array(*structs)))
+    m = _pair_moments(df, upper)
+    n = F.col("n")
+    stats = m.select("col_a", "col_b", n.cast("bigint").alias("n"),
+                     F.when(n >= 2, F.col("sxy") / (n - 1)).alias("cov"))
+    swapped = stats.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "cov")
+    wanted = spark.createDataFrame([(a, b) for a in cols for b in cols], "col_a string, col_b string")
+    return wanted.join(stats.unionByName(swapped), on=["col_a", "col_b"], how="left")
 
 
 def t_tests(df: DataFrame, cols: Sequence[str], group: str, positive=1, negative=0) -> DataFrame:

@@ -279,10 +279,7 @@ def class_names(n: int) -> list[str]:
 
 def logit_decode(spark: SparkSession, root: str) -> DataFrame:
     """Each embedding read as a logit vector: softmax, best class, its name and confidence."""
-    dec = decode_scores("embedding", class_names(DIM))
-    return usable(spark, root).select("vec_id", dec["best_class"].alias("best_class"),
-                                      dec["best_name"].alias("best_name"), dec["confidence"].alias("confidence"),
-                                      dec["probabilities"].alias("probabilities"))
+    return decode_scores(usable(spark, root), "embedding", class_names(DIM), ["vec_id"])
 
 
 # Layer sizes of the supplied dense network and the activation after each hidden layer.
