@@ -53,21 +53,35 @@ def _horner_py(coefs, x):
 
 
 def norm_ppf(p: Column) -> Column:
-    """Inverse standard normal CDF of a probability column (null outside (0, 1))."""
-    p = p.cast("double")
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _horner(_AS241_CENTRAL_NUM, r_central) / _horner(_AS241_CENTRAL_DEN, r_central)
-    tail_p = F.when(q <= 0, p).otherwise(F.lit(1.0) - p)
-    r = F.sqrt(-F.log(tail_p))
-    mid_r = r - F.lit(1.6)
-    far_r = r - F.lit(5.0)
-    magnitude = F.when(
-        r <= 5.0, _horner(_AS241_MID_NUM, mid_r) / _horner(_AS241_MID_DEN, mid_r)
-    ).otherwise(_horner(_AS241_TAIL_NUM, far_r) / _horner(_AS241_TAIL_DEN, far_r))
-    tail = F.when(q < 0, -magnitude).otherwise(magnitude)
-    return (F.when((p <= 0) | (p >= 1) | p.isNull(), F.lit(None).cast("double"))
-            .when(F.abs(q) <= 0.425, central).otherwise(tail))
+    """Inverse standard normal CDF of a probability column (null outside (0, 1)).
+
+    Evaluated on Arrow batches with NumPy: written as a column expression, the three rational
+    approximations repeat their argument dozens of times and the generated code grows far
+    beyond what the JIT compiles well.
+    """
+    return _norm_ppf_udf(p.cast("double"))
+
+
+def _norm_ppf_np(p: np.ndarray) -> np.ndarray:
+    out = np.full(p.shape, np.nan)
+    ok = (p > 0) & (p < 1)
+    q = p - 0.5
+    central = ok & (np.abs(q) <= 0.425)
+    r = 0.180625 - q[central] ** 2
+    out[central] = q[central] * _horner_py(_AS241_CENTRAL_NUM, r) / _horner_py(_AS241_CENTRAL_DEN, r)
+    tail = ok & ~central
+    tp = np.where(q[tail] <= 0, p[tail], 1.0 - p[tail])
+    rt = np.sqrt(-np.log(tp))
+    mag = np.where(rt <= 5.0,
+                   _horner_py(_AS241_MID_NUM, rt - 1.6) / _horner_py(_AS241_MID_DEN, rt - 1.6),
+                   _horner_py(_AS241_TAIL_NUM, rt - 5.0) / _horner_py(_AS241_TAIL_DEN, rt - 5.0))
+    out[tail] = np.where(q[tail] < 0, -mag, mag)
+    return out
+
+
+@pandas_udf(DoubleType())
+def _norm_ppf_udf(p: pd.Series) -> pd.Series:
+    return pd.Series(_norm_ppf_np(p.to_numpy(dtype=float, na_value=np.nan)))
 
 
 def norm_ppf_py(p: float) -> float:
