@@ -434,6 +434,8 @@ def load_rating_model(spark: SparkSession, path: str) -> RatingModel:
 def _trained(spark: SparkSession, root: str):
     rows = rating_rows(spark, root).cache()
     train = rows.where(~F.col("is_test"))
+    if train.isEmpty():
+        return rows, None
     model = fit_rating_model(spark, train)
     path = scratch_path(spark, "models")
     save_rating_model(model, path)
@@ -445,6 +447,9 @@ def show_rating_model(spark: SparkSession, root: str) -> DataFrame:
     rows, model = _trained(spark, root)
     train = rows.where(~F.col("is_test"))
     test = rows.where(F.col("is_test"))
+    if model is None:
+        return spark.createDataFrame([(0, test.count(), None, None, None)], "train_rows bigint, test_rows bigint, "
+                                     "rmse double, mae double, baseline_rmse double")
     mean = train.agg(F.avg("rating")).first()[0]
     scored = predict(model, test)
     err = F.col("predicted") - F.col("rating")
@@ -462,6 +467,9 @@ def show_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFra
     [0, 10]; member and show parts are folded into per-side biases and the factor vectors are
     scored in blocks, keeping only the best ``n`` per member in each block."""
     rows, model = _trained(spark, root)
+    if model is None:
+        return spark.createDataFrame([], "user_id bigint, rank int, show_id bigint, name string, genres string, "
+                                         "predicted double")
     base = filtered_scores(spark, root)
     members, shows = _side_tables(spark, root)
     cand_users = base.select("user_id").distinct().join(members, on="user_id")
