@@ -63,6 +63,26 @@ FROM car_listings
 """
 
 
+def _masked_sql() -> str:
+    cols = ["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"]
+    fences = ", ".join(f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in cols)
+    masked = ", ".join(
+        f"CASE WHEN CAST({c} AS DOUBLE) < q1_{c} - 1.5 * (q3_{c} - q1_{c}) OR CAST({c} AS DOUBLE) > "
+        f"q3_{c} + 1.5 * (q3_{c} - q1_{c}) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in cols)
+    return (f"WITH p AS ({CAR_UNIT_PARSING_SQL}), f AS (SELECT {fences} FROM p) "
+            f"SELECT listing_id, brand, model, {masked} FROM p, f")
+
+
+CAR_OUTLIER_MASK_SQL = _masked_sql()
+
+CAR_CORRELATIONS_SQL = "WITH m AS (" + CAR_OUTLIER_MASK_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, CASE WHEN regr_count({a}, {b}) >= 2 "
+    f"AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 THEN regr_sxy({a}, {b}) / "
+    f"sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS r FROM m"
+    for i, a in enumerate(["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"])
+    for b in ["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"][i + 1:])
+
+
 def masked_listings(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_listings(_listings(spark, root))
     base = parsed.select("listing_id", "brand", "model", *[F.col(c).cast("double").alias(c) for c in NUMERIC])
