@@ -16,7 +16,7 @@ from quarry.functions.vectors import cosine, decode_scores, denormalize_pixels,
 from quarry.operators.clustering import assign_clusters, farthest_first, kmeans_fit
 from quarry.operators.linalg import array_to_cells, components_frame, covariance_from_gram, gram_summary, \
     leading_eigen, matmul, project_rows, transpose
-from quarry.operators.neighbors import knn_join, majority_vote
+from quarry.operators.neighbors import knn_join, majority_vote, cosine_pairs_within
 from quarry.operators.ordering import with_global_index
 from quarry.session import read_table
 
@@ -131,15 +131,13 @@ def embedding_farthest_seeds(spark: SparkSession, root: str, k: int = 10) -> Dat
 def embedding_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Cosine similarity of every pair of labelled embeddings sharing a label (a < b).
 
-    The output itself holds every same-label pair; the pairs come from an equi-join on the
-    label, and adaptive execution splits a label holding a large share of rows.
+    The output itself holds every same-label pair; labels are cut into bounded blocks so a
+    label with a large share of the rows is spread over many tasks.
     """
     rows = usable(spark, root, labelled=True)
-    a = rows.select(F.col("vec_id").alias("vec_a"), "label", F.col("embedding").alias("ea"))
-    b = rows.select(F.col("vec_id").alias("vec_b"), "label", F.col("embedding").alias("eb"))
-    pairs = a.join(b, on="label").where(F.col("vec_a") < F.col("vec_b"))
-    return pairs.select("vec_a", "vec_b", F.col("label").cast("int").alias("label"),
-                        cosine("ea", "eb").alias("cosine"))
+    pairs = cosine_pairs_within(rows, "label", "vec_id", "embedding")
+    return pairs.select(F.col("vec_id_a").alias("vec_a"), F.col("vec_id_b").alias("vec_b"),
+                        F.col("label").cast("int").alias("label"), "cosine")
 
 
 EMBEDDING_SIMILARITY_SQL = f"""

@@ -200,3 +200,21 @@ def test_detections_and_epochs(spark):
     out = {r["epoch"]: r for r in epoch_summary(log, "run", "epoch", "loss", "acc", "bs").collect()}
     assert abs(out[1]["mean_loss"] - 1.25) < 1e-12 and out[1]["batches"] == 2
     assert [e for e, r in out.items() if r["is_best"]] == [1]
+
+
+def test_cosine_pairs_with_a_hot_group(spark):
+    from quarry.operators.neighbors import cosine_pairs_within
+    rng = np.random.default_rng(5)
+    rows = [(i, 1 if i < 40 else 2, rng.normal(size=3).tolist()) for i in range(50)]
+    rows.append((50, 1, [0.0, 0.0, 0.0]))  # zero vector: null cosine
+    df = spark.createDataFrame(rows, "id bigint, g int, v array<double>")
+    got = {(r["id_a"], r["id_b"]): r["cosine"] for r in cosine_pairs_within(df, "g", "id", "v", rows_per_block=7).collect()}
+    expect = {}
+    for a, ga, va in rows:
+        for b, gb, vb in rows:
+            if a < b and ga == gb:
+                na, nb = np.linalg.norm(va), np.linalg.norm(vb)
+                expect[(a, b)] = None if na == 0 or nb == 0 else float(np.dot(va, vb) / (na * nb))
+    assert set(got) == set(expect)
+    for k, v in expect.items():
+        assert got[k] is None if v is None else abs(got[k] - v) < 1e-12
