@@ -92,13 +92,21 @@ def stream_batch_sums(numbers: DataFrame, sink: str, checkpoint: str) -> StreamR
 
 
 def stream_window_counts(stream: DataFrame, key: str, time: str, width: str, sink: str,
-                         checkpoint: str) -> StreamRun:
-    """Counts per key in tumbling windows of ``width`` on ``time``, all windows kept.
+                         checkpoint: str, watermark: str | None = None) -> StreamRun:
+    """Counts per key in tumbling windows of ``width`` on ``time``.
 
-    The aggregate runs in complete mode: its state (one row per window and key, bounded by
-    the time span times the key count) lives in the checkpoint, and every batch writes the
-    full current result under its batch id. The newest batch folder is the answer.
+    Without ``watermark`` the aggregate runs in complete mode: every window is kept (its
+    state, one row per window and key, lives in the checkpoint) and each batch writes the full
+    current result under its batch id, so the newest batch folder is the answer.
+
+    With ``watermark`` (for example ``"30 minutes"``) the state is bounded: windows older than
+    the latest event time minus the watermark are closed and dropped from state, lines arriving
+    later than that are discarded, and each batch writes only the windows it changed (update
+    mode). :func:`latest_counts` then assembles the answer.
     """
+    t = F.col(time)
+    if watermark:
+        stream = stream.withColumn(time, t.cast("timestamp")).withWatermark(time, watermark)
     counts = (stream.groupBy(F.window(F.col(time), width).alias("w"), F.col(key).alias(key))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n"))
@@ -106,7 +114,16 @@ def stream_window_counts(stream: DataFrame, key: str, time: str, width: str, sin
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
-    return StreamRun(sink, checkpoint, _run(counts, write, checkpoint, output_mode="complete"))
+    mode = "update" if watermark else "complete"
+    return StreamRun(sink, checkpoint, _run(counts, write, checkpoint, output_mode=mode))
+
+
+def latest_counts(spark: SparkSession, sink: str, key: str) -> DataFrame:
+    """For update-mode window counts: the value written by the highest batch id for each
+    (window, key); a grouped aggregate, so no batch is read to the driver."""
+    out = spark.read.parquet(sink)
+    best = out.groupBy("window_start", "window_end", key).agg(F.max_by("n", "batch_id").alias("n"))
+    return best
 
 
 def latest_batch(spark: SparkSession, sink: str) -> DataFrame:

@@ -77,3 +77,24 @@ def test_window_counts_keep_late_lines(spark):
     run = stream_window_counts(products, "product", "arrived_at", "1 minute", f"{root}/out", f"{root}/checkpoint")
     got = {(r["window_start"], r["product"]): r["n"] for r in latest_batch(spark, run.sink).collect()}
     assert got == {(T0 + 5 * m, "Cup"): 2, (T0 + 5 * m, "cup "): 1, (T0 + 6 * m, "Cup"): 1, (T0, "Cup"): 1}
+
+
+def test_window_counts_with_watermark_bound_state(spark):
+    from quarry.streaming.lines import latest_counts
+    root = tempfile.mkdtemp(prefix="quarry-stream-test-")
+    m = datetime.timedelta(minutes=1)
+    batches = [
+        [(1, T0 + 5 * m, "products", "Cup"), (2, T0 + 5 * m, "products", "Cup")],
+        [(3, T0 + 90 * m, "products", "Cup")],   # moves the watermark past minute 5
+        [(4, T0 + 5 * m, "products", "Cup"), (5, T0 + 89 * m, "products", "Cup")],  # the first is too late
+    ]
+    for i, rows in enumerate(batches):
+        # Each file arrives after the previous run stopped; the checkpoint carries the state.
+        _feed_files(spark, root, [rows], start=i)
+        lines = file_line_stream(spark, os.path.join(root, "in"), FEED_SCHEMA, "*.parquet", 1)
+        products = lines.select("arrived_at", F.col("value").alias("product"))
+        run = stream_window_counts(products, "product", "arrived_at", "1 minute", f"{root}/out",
+                                   f"{root}/checkpoint", watermark="30 minutes")
+    got = {(r["window_start"].replace(tzinfo=None), r["product"]): r["n"]
+           for r in latest_counts(spark, run.sink, "product").collect()}
+    assert got == {(T0 + 5 * m, "Cup"): 2, (T0 + 90 * m, "Cup"): 1, (T0 + 89 * m, "Cup"): 1}
