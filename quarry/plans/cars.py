@@ -83,6 +83,19 @@ CAR_CORRELATIONS_SQL = "WITH m AS (" + CAR_OUTLIER_MASK_SQL + ")\n" + "\nUNION A
     for b in ["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"][i + 1:])
 
 
+CAR_GROUP_MEAN_IMPUTE_SQL = "WITH m AS (" + CAR_OUTLIER_MASK_SQL + """),
+g AS (SELECT brand, model, avg(engine_cc) AS ge, avg(power_bhp) AS gp, avg(seats) AS gs FROM m
+      WHERE brand IS NOT NULL AND model IS NOT NULL GROUP BY brand, model),
+f AS (SELECT m.listing_id, coalesce(m.engine_cc, g.ge) AS engine_cc, coalesce(m.power_bhp, g.gp) AS power_bhp,
+             coalesce(m.seats, g.gs) AS seats, m.engine_cc IS NULL AS engine_filled,
+             m.power_bhp IS NULL AS power_filled, m.seats IS NULL AS seats_filled
+      FROM m LEFT JOIN g ON m.brand = g.brand AND m.model = g.model),
+o AS (SELECT avg(engine_cc) AS oe, avg(power_bhp) AS op, avg(seats) AS os FROM f)
+SELECT listing_id, coalesce(engine_cc, oe) AS engine_cc, coalesce(power_bhp, op) AS power_bhp,
+       coalesce(seats, os) AS seats, engine_filled, power_filled, seats_filled FROM f, o
+"""
+
+
 def masked_listings(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_listings(_listings(spark, root))
     base = parsed.select("listing_id", "brand", "model", *[F.col(c).cast("double").alias(c) for c in NUMERIC])

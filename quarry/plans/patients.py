@@ -290,6 +290,29 @@ def heart_classification_report(spark: SparkSession, root: str) -> DataFrame:
     return classification_report(spark, heart_confusion_matrix(spark, root), {0: "0", 1: "1"})
 
 
+HEART_CLASSIFICATION_REPORT_SQL = f"""
+WITH cm AS ({HEART_CONFUSION_MATRIX_SQL}),
+t AS (SELECT sum(n) AS total, sum(CASE WHEN actual = predicted THEN n ELSE 0 END) AS correct FROM cm),
+c AS (
+  SELECT CAST(k AS VARCHAR) AS label,
+         (SELECT n FROM cm WHERE actual = k AND predicted = k) AS tp,
+         (SELECT sum(n) FROM cm WHERE predicted = k) AS pp,
+         (SELECT sum(n) FROM cm WHERE actual = k) AS ap
+  FROM (VALUES (0), (1)) v(k)
+),
+m AS (SELECT label, CASE WHEN pp > 0 THEN tp / pp ELSE 0.0 END AS precision,
+             CASE WHEN ap > 0 THEN tp / ap ELSE 0.0 END AS recall, ap AS support FROM c),
+f AS (SELECT label, precision, recall,
+             CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1,
+             support FROM m)
+SELECT label, precision, recall, f1, CAST(support AS BIGINT) AS support FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), (SELECT CAST(total AS BIGINT) FROM t) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+                 sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', correct / total, correct / total, correct / total, CAST(total AS BIGINT) FROM t
+"""
+
+
 def heart_log_loss(spark: SparkSession, root: str, eps: float = 1e-5) -> DataFrame:
     """Cross-entropy of per-age heart-disease rates used as probabilities (eps added)."""
     p = _patients(spark, root).where(F.col("chd").isNotNull())

@@ -64,6 +64,15 @@ def price_lag_windows(spark: SparkSession, root: str, length: int = WINDOW) -> D
                       F.col("close").alias("target"))
 
 
+PRICE_LAG_WINDOWS_SQL = f"""
+WITH c AS ({_CLOSE_SQL}), v AS (SELECT * FROM c WHERE close IS NOT NULL AND trade_date IS NOT NULL),
+w AS (SELECT ticker, trade_date, close,
+             list(close) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS history,
+             row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS pos FROM v)
+SELECT ticker, trade_date, history, close AS target FROM w WHERE pos > 120
+"""
+
+
 def price_time_split(spark: SparkSession, root: str, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """The first floor(fraction * n) days of each ticker train, the rest test."""
     return ordered_split(_valid_closes(spark, root), ["ticker"], "trade_date", fraction, "is_train") \
