@@ -63,6 +63,17 @@ def message_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return encode_tokens(msgs, "msg_id", tokens, vocab)
 
 
+MESSAGE_TOKEN_IDS_SQL = f"""
+WITH t AS (SELECT msg_id, {_token_sql()} AS toks FROM messages),
+e AS (SELECT msg_id, unnest(toks) AS token, generate_subscripts(toks, 1) AS pos FROM t),
+v AS ({MESSAGE_VOCABULARY_SQL}),
+j AS (SELECT e.msg_id, e.pos, coalesce(v.token_id, 0) AS id FROM e LEFT JOIN v USING (token)),
+l AS (SELECT msg_id, list(id ORDER BY pos) AS ids FROM j GROUP BY msg_id)
+SELECT t.msg_id, CAST(coalesce(l.ids, []) AS BIGINT[]) AS token_ids, CAST(len(t.toks) AS INTEGER) AS n_tokens
+FROM t LEFT JOIN l USING (msg_id)
+"""
+
+
 def message_token_offsets(spark: SparkSession, root: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Start offset of each message's ids inside its batch of ``batch_size`` messages."""
     counts = _messages(spark, root).select("msg_id", F.size(basic_english_tokens("v2")).alias("n_tokens"))
