@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import cosine, decode_scores, denormalize_pixels, normalize_pixels, \
@@ -80,17 +80,40 @@ FROM b JOIN u USING (vec_id) WHERE r = 1
 
 def knn_k_sweep(spark: SparkSession, root: str, k_max: int = 15) -> DataFrame:
     """Leave-one-out accuracy for every odd k up to ``k_max`` from one neighbour search at
-    ``k_max``; ``is_best`` marks the smallest k with the highest accuracy."""
+    ``k_max``; ``is_best`` marks the smallest k with the highest accuracy.
+
+    Every neighbour row is expanded to the odd k it counts for, so the votes of all k come
+    from one grouped aggregate; only the one-row-per-k result is ranked.
+    """
     rows, nn = _neighbours(spark, root, k_max)
-    results = []
-    for k in range(1, k_max + 1, 2):
-        pred = majority_vote(nn, rows, "vec_id", "label", k)
-        acc = pred.join(rows.select("vec_id", "label"), on="vec_id") \
-            .agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
-        results.append((k, float(acc) if acc is not None else None))
-    best = max((a for _, a in results if a is not None), default=None)
-    best_k = min((k for k, a in results if a == best), default=None)
-    return spark.createDataFrame([(k, a, k == best_k) for k, a in results], "k int, accuracy double, is_best boolean")
+    labels = rows.select(F.col("vec_id").alias("neighbor_id"), F.col("label").alias("_nl"))
+    ks = F.array(*[F.lit(k) for k in range(1, k_max + 1, 2)])
+    votes = (nn.join(labels, on="neighbor_id")
+             .select("vec_id", "_nl", F.explode(F.filter(ks, lambda k: k >= F.col("rank"))).alias("k"))
+             .groupBy("k", "vec_id", "_nl").agg(F.count(F.lit(1)).alias("_v")))
+    best = votes.groupBy("k", "vec_id").agg(F.max(F.struct("_v", (-F.col("_nl")).alias("_neg"))).alias("_b"))
+    truth = rows.select("vec_id", F.col("label").alias("_true"))
+    acc = (best.join(truth, on="vec_id")
+           .groupBy("k").agg(F.avg((-F.col("_b._neg") == F.col("_true")).cast("double")).alias("accuracy")))
+    # One row per k: a window over this tiny table picks the best.
+    top = F.first("k").over(Window.orderBy(F.col("accuracy").desc(), F.col("k").asc())
+                            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return acc.select(F.col("k").cast("int").alias("k"), "accuracy", (F.col("k") == top).alias("is_best"))
+
+
+KNN_K_SWEEP_SQL = f"""
+WITH u AS ({_USABLE_SQL} AND label IS NOT NULL),
+d AS (SELECT a.vec_id, b.label AS nlabel,
+             row_number() OVER (PARTITION BY a.vec_id ORDER BY
+               sqrt(list_sum(list_transform(list_zip(a.e, b.e), lambda p:(p[1] - p[2]) * (p[1] - p[2])))), b.vec_id) AS rank
+      FROM u a JOIN u b ON a.vec_id <> b.vec_id),
+ks AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 16, 2)),
+v AS (SELECT ks.k, vec_id, nlabel, count(*) AS votes FROM d JOIN ks ON d.rank <= ks.k GROUP BY ks.k, vec_id, nlabel),
+b AS (SELECT k, vec_id, nlabel, row_number() OVER (PARTITION BY k, vec_id ORDER BY votes DESC, nlabel) AS r FROM v),
+a AS (SELECT k, avg(CASE WHEN b.nlabel = u.label THEN 1.0 ELSE 0.0 END) AS accuracy FROM b JOIN u USING (vec_id)
+      WHERE r = 1 GROUP BY k)
+SELECT k, accuracy, k = first(k ORDER BY accuracy DESC, k) OVER () AS is_best FROM a
+"""
 
 
 def knn_best_k_predictions(spark: SparkSession, root: str) -> DataFrame:
