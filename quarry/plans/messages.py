@@ -153,15 +153,63 @@ def spam_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def spam_cross_validation(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
     """Accuracy on each of ``folds`` label-stratified folds of the training messages, each
-    scored by a filter fitted on the other folds."""
+    scored by a filter fitted on the other folds (vocabulary from those folds only).
+
+    All folds are fitted and scored in one plan: the class-term counts of the rows of every
+    fold are summed once, then added into the training table of each other fold, so the
+    count table of fold g covers exactly the rows outside g. Only per-fold class totals,
+    document counts and vocabulary sizes (a few numbers per fold) reach the driver.
+    """
+    train, _ = _spam_split(spark, root)
+    folded = stratified_folds(train, "msg_id", "label", folds, SEED).select("msg_id", "label", "fold", "v2").cache()
+    stop_words = english_stop_words()
+    counts = _terms(folded, stop_words).join(folded.select("msg_id", "label", "fold"), on="msg_id")
+    per_fold = counts.groupBy("fold", "label", "term").agg(F.sum("n").alias("c"))
+    others = F.filter(F.array(*[F.lit(g) for g in range(1, folds + 1)]), lambda g: g != F.col("fold"))
+    table = (per_fold.select(F.explode(others).alias("g"), "label", "term", "c")
+             .groupBy("g", "label", "term").agg(F.sum("c").alias("c")))
+    vocab = {r["g"]: r["v"] for r in table.groupBy("g").agg(F.count_distinct("term").alias("v")).collect()}
+    totals = {(r["g"], r["label"]): r["t"] for r in table.groupBy("g", "label").agg(F.sum("c").alias("t")).collect()}
+    docs = {(r["fold"], r["label"]): r["d"] for r in folded.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("d")).collect()}
+    classes = sorted(LABELS)
+    prior, unseen = {}, {}
+    for g in range(1, folds + 1):
+        n_docs = {c: sum(d for (f, lab), d in docs.items() if f != g and lab == c) for c in classes}
+        total_docs = sum(n_docs.values())
+        for c in classes:
+            prior[(g, c)] = math.log(n_docs[c] / total_docs) if n_docs[c] else float("-inf")
+            unseen[(g, c)] = -math.log(totals.get((g, c), 0) + vocab.get(g, 0))
+
+    def lookup(values: dict, cls) -> "F.Column":
+        return F.element_at(F.create_map(*[x for (g, c), v in values.items() if c == cls
+                                           for x in (F.lit(g), F.lit(v))]), F.col("g"))
+
+    lp = table.groupBy("g", "term").agg(*[F.max(F.when(F.col("label") == c, F.log(F.col("c") + 1.0)))
+                                          .alias(f"_l{c}") for c in classes])
+    held = counts.select(F.col("fold").alias("g"), "msg_id", "term", "n")
+    sums = (held.join(lp, on=["g", "term"])
+            .groupBy("g", "msg_id").agg(*[F.sum(F.col("n") * (F.coalesce(F.col(f"_l{c}"), F.lit(0.0))
+                                                              + lookup(unseen, c))).alias(f"_s{c}")
+                                          for c in classes]))
+    scored = folded.select(F.col("fold").alias("g"), "msg_id", "label").join(sums, on=["g", "msg_id"], how="left")
+    cands = [F.struct((lookup(prior, c) + F.coalesce(F.col(f"_s{c}"), F.lit(0.0))).alias("s"),
+                      F.lit(-i).alias("neg")) for i, c in enumerate(classes)]
+    pred = F.get(F.array(*[F.lit(c) for c in classes]), -F.greatest(*cands)["neg"])
+    out = (scored.withColumn("prediction", pred)
+           .groupBy(F.col("g").cast("int").alias("fold"))
+           .agg(F.count(F.lit(1)).alias("rows"),
+                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
+    return out.select("fold", F.col("rows").cast("bigint").alias("rows"), "accuracy")
+
+
+def spam_cross_validation_by_refit(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
+    """The same fold accuracies computed by refitting the filter once per fold."""
     train, _ = _spam_split(spark, root)
     folded = stratified_folds(train, "msg_id", "label", folds, SEED).cache()
     stop_words = english_stop_words()
     rows = []
     for f in range(1, folds + 1):
-        fit_on = folded.where(F.col("fold") != f)
-        held = folded.where(F.col("fold") == f)
-        pred = naive_bayes_predictions(fit_on, held, stop_words)
+        pred = naive_bayes_predictions(folded.where(F.col("fold") != f), folded.where(F.col("fold") == f), stop_words)
         r = pred.agg(F.count(F.lit(1)).alias("n"),
                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
         rows.append((f, int(r["n"]), float(r["acc"]) if r["acc"] is not None else 0.0))

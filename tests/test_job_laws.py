@@ -165,3 +165,36 @@ def test_recommendations(spark, sf001):
     per_user = rec.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.max("rank").alias("m"),
                                           F.count_distinct("show_id").alias("d"))
     assert per_user.where("n != m OR n != d OR n > 10").count() == 0
+
+
+def test_fused_cross_validation_equals_refits(spark, sf001):
+    fused = sorted(tuple(r) for r in messages.spam_cross_validation(spark, sf001).collect())
+    refit = sorted(tuple(r) for r in messages.spam_cross_validation_by_refit(spark, sf001).collect())
+    assert [r[:2] for r in fused] == [r[:2] for r in refit]
+    assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(fused, refit))
+
+
+def test_fused_cross_validation_on_a_noisy_corpus(spark):
+    import os
+    import random
+    import tempfile
+
+    import pandas as pd
+
+    # Made-up messages whose words overlap between the labels, so the filter makes mistakes.
+    rng = random.Random(11)
+    words = ["win", "free", "call", "now", "lunch", "meet", "today", "prize", "home", "text"]
+    rows = []
+    for i in range(300):
+        spam = rng.random() < 0.3
+        pool = words[:6] if spam else words[3:]
+        text = " ".join(rng.choice(pool) for _ in range(rng.randint(1, 6)))
+        rows.append((i, "spam" if spam else "ham", text.upper() if i % 7 == 0 else text, None, None, None))
+    folder = tempfile.mkdtemp(prefix="quarry-cv-test-")
+    pd.DataFrame(rows, columns=["msg_id", "v1", "v2", "unnamed_2", "unnamed_3", "unnamed_4"]).to_parquet(
+        os.path.join(folder, "messages.parquet"))
+    fused = sorted(tuple(r) for r in messages.spam_cross_validation(spark, folder).collect())
+    refit = sorted(tuple(r) for r in messages.spam_cross_validation_by_refit(spark, folder).collect())
+    assert any(r[2] < 1.0 for r in refit)
+    assert [r[:2] for r in fused] == [r[:2] for r in refit]
+    assert all(abs(a[2] - b[2]) < 1e-12 for a, b in zip(fused, refit))
