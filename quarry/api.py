@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, \
     MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -28,7 +28,7 @@ from quarry.functions.dates import calendar_columns, parse_date
 from quarry.functions.units import token_at
 from quarry.functions.vectors import denormalize_pixels, normalize_pixels
 from quarry.operators.classification import confusion_long, gaussian_nb_fit, gaussian_nb_score, logistic_descent, \
-    logistic_irls, logit_summary_rows, probability, random_fourier_features
+    logistic_irls, logit_summary_rows, random_fourier_features
 from quarry.operators.clustering import assign_clusters, farthest_first, kmeans_fit
 from quarry.operators.features import apply_scaler, fit_scaler, one_hot_long, polynomial_terms, stable_hash, \
     stratified_folds
