@@ -93,19 +93,25 @@ def project_rows(df: DataFrame, key: str, vec: str, vectors: np.ndarray, center:
     return df.select(key, F.inline(F.array(*exprs)))
 
 
-def matmul(a: DataFrame, b: DataFrame, block: int = 4096) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, block: int = 1024) -> DataFrame:
     """Product of matrices stored as (i, j, v) cells (zero-based, absent cells are zero).
 
-    The inner dimensions must agree (a's column count equals b's row count). Cells are grouped
-    by blocks of the inner index; each block is multiplied densely in one task and emits
-    partial (i, j) sums, which an aggregate adds up. All output cells of the row and column
-    ranges present are returned, zeros included.
+    The inner dimensions must agree (a's column count equals b's row count). Both factors
+    are cut into ``block`` x ``block`` tiles. Tile (I, K) of ``a`` is sent to every output
+    tile column J and tile (K, J) of ``b`` to every output tile row I; each (I, J, K) group
+    is one dense NumPy product of two tiles, so no task holds more than two tiles and their
+    product whatever the shapes. Partial cells are then summed per (i, j). All output cells
+    of the tiles present are returned, zeros included.
     """
-    a_cols = a.agg(F.max("j")).first()[0]
-    b_rows = b.agg(F.max("i")).first()[0]
-    if (a_cols if a_cols is not None else -1) != (b_rows if b_rows is not None else -1):
-        raise ValueError(f"inner dimensions differ: {None if a_cols is None else a_cols + 1} "
-                         f"columns against {None if b_rows is None else b_rows + 1} rows")
+    dims = a.agg(F.max("i"), F.max("j")).first()
+    bdims = b.agg(F.max("i"), F.max("j")).first()
+    a_cols = dims[1] if dims[1] is not None else -1
+    b_rows = bdims[0] if bdims[0] is not None else -1
+    if a_cols != b_rows:
+        raise ValueError(f"inner dimensions differ: {a_cols + 1} columns against {b_rows + 1} rows")
+    if dims[0] is None or bdims[1] is None:
+        return a.sparkSession.createDataFrame([], "i long, j long, v double")
+    n_i, n_j = dims[0] // block + 1, bdims[1] // block + 1
     schema = "i long, j long, v double"
 
     def multiply(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -128,11 +134,14 @@ def matmul(a: DataFrame, b: DataFrame, block: int = 4096) -> DataFrame:
 
     # Distinct column names on the two sides keep the cogrouped frames unambiguous when both
     # factors come from the same table (as in a Gram matrix).
-    left_cells = a.select(F.col("i").alias("ai"), F.col("j").alias("ak"), F.col("v").alias("av"))
-    right_cells = b.select(F.col("i").alias("bk"), F.col("j").alias("bj"), F.col("v").alias("bv"))
-    ga = left_cells.withColumn("_blk", F.floor(F.col("ak") / block)).groupBy("_blk")
-    gb = right_cells.withColumn("_blk", F.floor(F.col("bk") / block)).groupBy("_blk")
-    partial = ga.cogroup(gb).applyInPandas(multiply, schema)
+    left = (a.select(F.col("i").alias("ai"), F.col("j").alias("ak"), F.col("v").alias("av"))
+            .withColumn("_I", F.floor(F.col("ai") / block)).withColumn("_K", F.floor(F.col("ak") / block))
+            .withColumn("_J", F.explode(F.sequence(F.lit(0), F.lit(n_j - 1)))))
+    right = (b.select(F.col("i").alias("bk"), F.col("j").alias("bj"), F.col("v").alias("bv"))
+             .withColumn("_rK", F.floor(F.col("bk") / block)).withColumn("_rJ", F.floor(F.col("bj") / block))
+             .withColumn("_rI", F.explode(F.sequence(F.lit(0), F.lit(n_i - 1)))))
+    partial = (left.groupBy("_I", "_J", "_K").cogroup(right.groupBy("_rI", "_rJ", "_rK"))
+               .applyInPandas(multiply, schema))
     return partial.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
