@@ -260,9 +260,10 @@ def patient_mlp(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_mlp_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Training loss per optimiser iteration of the dense network."""
+    """Training loss per optimiser iteration of the dense network, over the largest iteration
+    budget the classifier may choose."""
     train, _ = _standardised_split(spark, root)
-    hist = _fit_mlp(train).summary().objectiveHistory
+    hist = _fit_mlp(train, max(MLP_ITERATIONS)).summary().objectiveHistory
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(hist)], "epoch int, loss double")
 
 
