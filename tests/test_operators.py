@@ -218,3 +218,12 @@ def test_cosine_pairs_with_a_hot_group(spark):
     assert set(got) == set(expect)
     for k, v in expect.items():
         assert got[k] is None if v is None else abs(got[k] - v) < 1e-12
+
+
+def test_shortest_paths_report_the_step_cap(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 4, 1.0)], "src bigint, dst bigint, cost double")
+    capped = shortest_paths(edges, 1, max_steps=2)
+    assert not capped.converged and capped.steps == 2
+    full = shortest_paths(edges, 1, max_steps=10)
+    assert full.converged
+    assert {r["node"]: r["cost"] for r in full.distances.collect()} == {1: 0.0, 2: 1.0, 3: 2.0, 4: 3.0}
