@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.expressions import once
 from quarry.session import read_table
 
 #: Fingerprints that differ in fewer bits than there are blocks agree in a whole block.
@@ -30,9 +31,10 @@ def word_hashes(text: Column) -> Column:
 
 
 def ngrams(words: Column, n: int) -> Column:
-    """Hashes of all runs of ``n`` words; none if there are fewer words. ``words`` must be a plain column."""
-    return F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - (n - 1), F.lit(0))),
-                       lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, n))))
+    """Hashes of all runs of ``n`` words; none if there are fewer words."""
+    return once(words, lambda h: F.transform(
+        F.slice(h, F.lit(1), F.greatest(F.size(h) - (n - 1), F.lit(0))),
+        lambda w, i: F.xxhash64(w, *(F.get(h, i + k) for k in range(1, n)))))
 
 
 def fingerprint(words: Column) -> Column:
@@ -47,12 +49,14 @@ def fingerprint(words: Column) -> Column:
 
 
 def _block(bits: Column, k: Column) -> Column:
-    return F.call_function("shiftrightunsigned", bits, k * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long"))
+    moved = F.call_function("shiftrightunsigned", bits, k * BLOCK_BITS)
+    return moved.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long"))
 
 
 def _counted(grams: Column) -> Column:
     """N-grams told apart by how often they occurred before, so that sets of them count repeats."""
-    return F.transform(grams, lambda g, i: F.xxhash64(g, F.size(F.filter(F.slice(grams, F.lit(1), i), lambda x: x == g))))
+    return once(grams, lambda all_grams: F.transform(all_grams, lambda g, i: F.xxhash64(
+        g, F.size(F.filter(F.slice(all_grams, F.lit(1), i), lambda x: x == g)))))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,14 +74,14 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     probes = known.select(F.posexplode("item_grams").alias("at", "gram"), "n_words").distinct().persist()
     if probes.count() <= BROADCAST_ROWS:
         probes = F.broadcast(probes)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("row"))
-    words = texts.withColumn("words", word_hashes(F.col("text")))
-    places = words.select("row", F.posexplode(ngrams(F.col("words"), n)).alias("pos", "gram"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                        row_key(id_col, text_col).alias("row"))
+    places = texts.select("row", F.posexplode(ngrams(word_hashes(F.col("text")), n)).alias("pos", "gram"))
     windows = places.join(probes, "gram").select(
         "row", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n_words").distinct()
     read = (texts.join(windows.withColumnRenamed("row", "of"), F.col("row") == F.col("of"))
-            .withColumn("words", word_hashes(F.col("text")))
-            .select("doc_id", "row", "start", "n_words", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("words"))
+            .select("doc_id", "row", "start", "n_words", F.slice(
+                word_hashes(F.col("text")), F.col("start") + 1, F.col("n_words")).alias("words"))
             .distinct())
     blocks = F.explode(F.sequence(F.lit(0), F.lit(RADIUS))).alias("block")
     marked = (read.select("*", fingerprint(F.col("words")).alias("print")).select("*", blocks)
@@ -89,8 +93,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     near = (marked.join(targets, ["n_words", "block", "bits"])
             .where((first == F.col("block")) & (F.bit_count(differ) <= RADIUS))
             .withColumn("grams", ngrams(F.col("words"), n)))
-    shared = F.size(F.array_intersect(_counted(F.col("grams")), _counted(F.col("item_grams"))))
-    share = shared / (F.size("grams") + F.size("item_grams") - shared)
+    common = F.size(F.array_intersect(_counted(F.col("grams")), _counted(F.col("item_grams"))))
+    share = once(common, lambda c: c / (F.size("grams") + F.size("item_grams") - c))
     return near.withColumn("similarity", share).where(F.col("similarity") >= similarity).select(
         "doc_id", "item_id", "start", "n_words", "similarity", "row")
 
