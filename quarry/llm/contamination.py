@@ -105,8 +105,8 @@ def row_key(id_col: str, text_col: str) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents (doc_id, text and any other columns) that hold no passage of ``items``."""
-    found = find_passages(docs, items).select(F.col("row").alias("found")).distinct()
-    return docs.join(found, row_key("doc_id", "text") == F.col("found"), "left_anti")
+    found = find_passages(docs, items).select(F.col("row").alias("_found")).distinct()
+    return docs.join(found, row_key("doc_id", "text") == F.col("_found"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -214,8 +214,8 @@ def join_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, similarity: float = 0.8,
                  recall: float = 0.9995) -> DataFrame:
     """The rows of ``df`` with one row left of each class that :func:`join_similar` finds."""
-    kept = _judge(df, id_col, text_col, n, similarity, recall).select("label").distinct()
-    return (df.withColumn("_row", _row_key(id_col, text_col)).join(kept, F.col("_row") == F.col("label"), "left_semi")
+    kept = _judge(df, id_col, text_col, n, similarity, recall).select(F.col("label").alias("_kept")).distinct()
+    return (df.withColumn("_row", _row_key(id_col, text_col)).join(kept, F.col("_row") == F.col("_kept"), "left_semi")
             .dropDuplicates(["_row"]).drop("_row"))
 
 

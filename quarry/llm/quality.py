@@ -114,10 +114,10 @@ def fit_quality(rows: DataFrame, stats: str = "stats", label: str = "label", n_f
             .withColumn("fits", F.pmod(F.xxhash64("x"), F.lit(4)) != 0))
     # Statistics are small: dealt evenly, they leave one partial sum for each core at most.
     rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).persist()
-    moments = rows.select(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("x")).alias("s")).select(
-        vector_to_array("s.mean").alias("mean"), vector_to_array("s.std").alias("std"), "s.count").first()
-    if not moments["count"]:
+    if rows.isEmpty():
         return None
+    moments = rows.select(Summarizer.metrics("mean", "std").summary(array_to_vector("x")).alias("s")).select(
+        vector_to_array("s.mean").alias("mean"), vector_to_array("s.std").alias("std")).first()
     draw, n_stats = np.random.default_rng(seed), len(moments["mean"])
     model = QualityModel(
         np.array(moments["mean"]), np.maximum(moments["std"], 1e-3), draw.normal(size=(n_stats, n_features)) / width,
