@@ -33,7 +33,7 @@ from quarry.operators.clustering import assign_clusters, farthest_first, kmeans_
 from quarry.operators.features import apply_scaler, fit_scaler, one_hot_long, polynomial_terms, stable_hash, \
     stratified_folds
 from quarry.operators.graph import edges_from_sentences, two_hop
-from quarry.operators.linalg import covariance_from_gram, gram_summary, leading_eigen, project_rows
+from quarry.operators.linalg import covariance_from_gram, gram_summary, leading_eigen, project_rows, singular_values
 from quarry.operators.neighbors import knn_join, majority_vote
 from quarry.operators.ordering import sliding_sequences, with_global_index
 from quarry.operators.regression import gradient_descent_history, lasso, linear_prediction, moments, ols, \
@@ -192,11 +192,11 @@ def _vector_summary(df: DataFrame, cols: Sequence[str]):
 
 
 def feature_rank(df: DataFrame, cols: Sequence[str], tol: float = 1e-9) -> DataFrame:
-    """Numerical rank of the tall matrix of ``cols`` (complete rows) from its d x d Gram
-    matrix, and whether the columns are linearly independent."""
-    n, _, g = _vector_summary(df, cols)
-    s = np.sqrt(np.clip(np.linalg.eigvalsh(g), 0, None))
-    rank = int((s > tol * s.max()).sum()) if n else 0
+    """Numerical rank of the tall matrix of ``cols`` (complete rows) from its singular values,
+    and whether the columns are linearly independent."""
+    rows = df.na.drop(subset=list(cols)).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
+    n, s = rows.count(), singular_values(rows, "_x", len(cols))
+    rank = int((s > tol * s.max()).sum())
     return df.sparkSession.createDataFrame([(n, len(cols), rank, rank == len(cols))],
                                            "n_rows bigint, n_cols int, rank int, independent boolean")
 

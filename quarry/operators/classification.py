@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.linalg import sum_arrays
+
 
 def _design(df: DataFrame, features: Sequence[str | Column], label: str) -> DataFrame:
     cols = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)]
@@ -44,16 +46,10 @@ def _logistic_pass(design: DataFrame, w: np.ndarray, intercept: bool, eps: float
                 ll += float(np.sum(y * np.log(p + eps) + (1 - y) * np.log(1 - p + eps)))
             else:
                 ll += float(np.sum(y * z - np.logaddexp(0.0, z)))
-        yield pd.DataFrame({"n": [n], "g": [g.tolist()], "h": [h.ravel().tolist()], "ll": [ll]})
-
-    parts = design.mapInPandas(run, "n long, g array<double>, h array<double>, ll double")
-    n, g, h, ll = 0, np.zeros(d), np.zeros((d, d)), 0.0
-    for r in parts.toLocalIterator():
-        n += r["n"]
-        g += np.array(r["g"])
-        h += np.array(r["h"]).reshape(d, d)
-        ll += r["ll"]
-    return n, g, h, ll
+        yield pd.DataFrame({"sums": [[n, ll, *g, *h.ravel()]]})
+
+    total = sum_arrays(design.mapInPandas(run, "sums array<double>"), "sums", 2 + d + d * d)
+    return int(total[0]), total[2:d + 2], total[d + 2:].reshape(d, d), float(total[1])
 
 
 def logistic_irls(df: DataFrame, features: Sequence[str | Column], label: str, intercept: bool = False,

@@ -13,14 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def sum_arrays(parts: DataFrame, column: str, size: int) -> np.ndarray:
+    """Element-wise sum of an array column over all rows, in one job; ``size`` numbers reach the driver."""
+    sums = (parts.select(F.posexplode(column).alias("_i", "_v")).groupBy("_i").agg(F.sum("_v").alias("_v")))
+    total = np.zeros(size)
+    for r in sums.collect():
+        total[r["_i"]] = r["_v"]
+    return total
+
+
+def singular_values(df: DataFrame, vec: str, dim: int) -> np.ndarray:
+    """Singular values of the tall matrix whose rows are an array column of length ``dim``.
+
+    Each partition reduces its rows to a triangular factor, and one task does the same to these
+    factors (``dim`` rows for each partition). Unlike the roots of the Gram matrix's eigenvalues,
+    the values are exact down to rounding, so dependent columns show.
+    """
+    def factor(batches):
+        r = np.zeros((0, dim))
+        for pdf in batches:
+            if not pdf.empty:
+                r = np.linalg.qr(np.vstack([r, np.stack(pdf["_v"].to_numpy()).astype(float)]), mode="r")
+        yield pd.DataFrame({"_v": list(r)})
+
+    rows = df.select(F.col(vec).cast("array<double>").alias("_v"))
+    whole = rows.mapInPandas(factor, "_v array<double>").repartition(1).mapInPandas(factor, "_v array<double>")
+    r = np.array([row["_v"] for row in whole.collect()]).reshape(-1, dim)
+    return np.linalg.svd(r, compute_uv=False) if len(r) else np.zeros(dim)
+
+
 def gram_summary(df: DataFrame, vec: str, dim: int) -> tuple[int, np.ndarray, np.ndarray]:
     """Row count, column sums and ``A^T A`` of an array column of length ``dim``.
 
     Each partition multiplies its rows once in NumPy and emits one flattened partial; the
     partials are summed by an aggregate, so the driver receives a single d x d result.
     """
-    out_schema = f"n long, s array<double>, g array<double>"
-
     def partial(batches):
         n = 0
         s = np.zeros(dim)
@@ -32,16 +59,11 @@ def gram_summary(df: DataFrame, vec: str, dim: int) -> tuple[int, np.ndarray, np
             n += x.shape[0]
             s += x.sum(axis=0)
             g += x.T @ x
-        yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.ravel().tolist()]})
-
-    parts = df.select(F.col(vec).cast("array<double>").alias("_v")).mapInPandas(partial, out_schema)
-    # One d x d partial per partition: the partition count bounds what the driver receives.
-    n, s, g = 0, np.zeros(dim), np.zeros((dim, dim))
-    for row in parts.toLocalIterator():
-        n += int(row["n"])
-        s += np.array(row["s"], dtype=float)
-        g += np.array(row["g"], dtype=float).reshape(dim, dim)
-    return n, s, g
+        yield pd.DataFrame({"sums": [[n, *s, *g.ravel()]]})
+
+    parts = df.select(F.col(vec).cast("array<double>").alias("_v")).mapInPandas(partial, "sums array<double>")
+    total = sum_arrays(parts, "sums", 1 + dim + dim * dim)
+    return int(total[0]), total[1:dim + 1], total[dim + 1:].reshape(dim, dim)
 
 
 def orient(vectors: np.ndarray) -> np.ndarray:

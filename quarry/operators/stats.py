@@ -172,7 +172,9 @@ def shapiro_wilk(df: DataFrame, value: str, by: str, tiebreak: str) -> DataFrame
     Ranks come from the distributed global index (no group is sorted in one task); the
     coefficients are expressions of the rank and the group size, combined in two aggregates.
     """
-    base = df.select(F.col(by).alias("_grp"), F.col(value).cast("double").alias("_x"), F.col(tiebreak)) \
+    # In a struct a null group equals itself, so it isn't lost in the joins below.
+    base = df.select(F.struct(F.col(by).alias("of")).alias("_grp"), F.col(value).cast("double").alias("_x"),
+                     F.col(tiebreak)) \
         .where(F.col("_x").isNotNull())
     ranked = rank_within(base, ["_grp"], ["_x", tiebreak], "_r0")
     sizes = base.groupBy("_grp").agg(F.count(F.lit(1)).cast("double").alias("n"),
@@ -215,7 +217,7 @@ def shapiro_wilk(df: DataFrame, value: str, by: str, tiebreak: str) -> DataFrame
     w = clamp(F.col("ax") ** 2 / F.col("ss"), hi=1.0)
     out = out.withColumn("w", F.when((F.col("n") >= 3) & (F.col("ss") > 0), w))
     out = out.withColumn("p_value", _royston_p(F.col("w"), F.col("n")))
-    return out.select(F.col("_grp").alias(by), F.col("n").cast("bigint").alias("n"), "w", "p_value",
+    return out.select(F.col("_grp.of").alias(by), F.col("n").cast("bigint").alias("n"), "w", "p_value",
                       (F.col("p_value") > 0.05).alias("is_normal"), (F.col("n") <= 5000).alias("calibrated"))
 
 

@@ -21,7 +21,7 @@ from quarry.operators.classification import classification_report, confusion_lon
 from quarry.operators.cleaning import impute_group_mode
 from quarry.operators.distributions import pair_density, qq_points
 from quarry.operators.features import apply_scaler, fit_scaler, stable_hash, stratified_folds
-from quarry.operators.linalg import components_frame, gram_summary, leading_eigen
+from quarry.operators.linalg import components_frame, gram_summary, leading_eigen, singular_values
 from quarry.operators.profile import crosstab, group_shares
 from quarry.operators.relational import bucketize
 from quarry.operators.stats import covariance_pairs, normality_k2, shapiro_wilk, t_tests
@@ -434,10 +434,10 @@ def _complete_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_feature_rank(spark: SparkSession, root: str, tol: float = 1e-9) -> DataFrame:
-    """Numerical rank of the (uncentred) complete feature matrix from its Gram matrix."""
-    n, _, g = gram_summary(_complete_measures(spark, root), "x", len(MEASURES))
-    sv = np.sqrt(np.maximum(np.linalg.eigvalsh(g), 0.0)) if n else np.zeros(len(MEASURES))
-    rank = int(np.sum(sv > tol * sv.max())) if n and sv.max() > 0 else 0
+    """Numerical rank of the (uncentred) complete feature matrix from its singular values."""
+    rows = _complete_measures(spark, root)
+    n, sv = rows.count(), singular_values(rows, "x", len(MEASURES))
+    rank = int(np.sum(sv > tol * sv.max()))
     return spark.createDataFrame([(n, len(MEASURES), rank, rank == len(MEASURES))],
                                  "n_rows bigint, n_cols int, rank int, independent boolean")
 

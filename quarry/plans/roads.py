@@ -22,8 +22,14 @@ def _routes(spark: SparkSession, root: str, source: int, max_steps: int):
 
 def cheapest_routes(spark: SparkSession, root: str, source: int = SOURCE_NODE,
                     max_steps: int = MAX_STEPS) -> DataFrame:
-    """Cost and predecessor of every node reachable from ``source``."""
-    return _routes(spark, root, source, max_steps).distances.select(
+    """Cost and predecessor of every node reachable from ``source``.
+
+    Raises RuntimeError if costs still fall after ``max_steps``.
+    """
+    found = _routes(spark, root, source, max_steps)
+    if not found.converged:
+        raise RuntimeError(f"routes are not final after {max_steps} steps; raise max_steps")
+    return found.distances.select(
         F.col("node").cast("bigint").alias("node"), "cost", F.col("prev").cast("bigint").alias("prev"))
 
 

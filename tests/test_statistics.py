@@ -114,3 +114,22 @@ def test_classification_report_from_confusion(spark, sf001):
         assert abs(rep[str(c)]["precision"] - prec) < 1e-12 and abs(rep[str(c)]["recall"] - rec) < 1e-12
         assert rep[str(c)]["support"] == tp + fn
     assert abs(rep["accuracy"]["precision"] - (cm[(0, 0)] + cm[(1, 1)]) / total) < 1e-12
+
+
+def test_shapiro_wilk_keeps_the_null_group(spark):
+    from quarry.operators.stats import shapiro_wilk
+
+    rows = [(i, g, float((i * 37) % 101)) for i, g in enumerate([None, "a"] * 20)]
+    got = {r.g: r.n for r in shapiro_wilk(spark.createDataFrame(rows, "id int, g string, x double"), "x", "g", "id").collect()}
+    assert got == {None: 20, "a": 20}
+
+
+def test_rank_of_dependent_columns(spark):
+    from quarry.api import feature_rank
+
+    rng = np.random.default_rng(1)
+    for _ in range(5):
+        a, b, c = rng.normal(size=(3, 200)) * 100
+        df = spark.createDataFrame([tuple(map(float, r)) for r in zip(a, b, c, a + 2 * b - c)], "a double, b double, c double, d double")
+        assert feature_rank(df, ["a", "b", "c", "d"]).first()["rank"] == 3
+        assert feature_rank(df, ["a", "b", "c"]).first()["independent"]
