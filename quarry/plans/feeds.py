@@ -43,8 +43,10 @@ GROUP BY 1
 
 
 def feed_stream(spark: SparkSession, root: str, channel: str, files_per_batch: int | None = 1) -> DataFrame:
-    """The feed table read as a file stream, one channel."""
-    stream = file_line_stream(spark, root, FEED_SCHEMA, "feed_lines.parquet", files_per_batch)
+    """The feed table, one file or a folder of part files, read as a stream; one channel."""
+    # A pattern matches either; a plain path would have to be a folder.
+    table = f"{root.rstrip('/')}/feed_lines.parque[t]"
+    stream = file_line_stream(spark, table, FEED_SCHEMA, "*.parquet", files_per_batch)
     return stream.where(F.col("channel") == channel)
 
 

@@ -217,13 +217,15 @@ def spam_cross_validation_by_refit(spark: SparkSession, root: str, folds: int =
 
 
 EMBEDDING_SIZE = 50
+#: Parts that the vectors are fitted on side by side; fixed, as the result depends on it.
+EMBEDDING_PARTITIONS = 4
 
 
 def message_embeddings(spark: SparkSession, root: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Each message as the mean of its token vectors, the vectors fitted by skip-gram
-    Word2Vec on the messages' tokens (tokens of fewer than two occurrences get none)."""
+    Word2Vec on the messages' tokens. Every token has a vector, however rare it is."""
     docs = _messages(spark, root).select("msg_id", basic_english_tokens("v2").alias("tokens"))
-    model = Word2Vec(vectorSize=size, minCount=2, seed=SEED, inputCol="tokens", outputCol="_vec",
-                     numPartitions=max(1, spark.sparkContext.defaultParallelism // 2), maxIter=1).fit(docs)
+    model = Word2Vec(vectorSize=size, minCount=1, seed=SEED, inputCol="tokens", outputCol="_vec",
+                     numPartitions=EMBEDDING_PARTITIONS, maxIter=1).fit(docs)
     return model.transform(docs).select("msg_id", F.size("tokens").alias("n_tokens"),
                                         vector_to_array("_vec").alias("embedding"))

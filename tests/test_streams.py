@@ -98,3 +98,11 @@ def test_window_counts_with_watermark_bound_state(spark):
     got = {(r["window_start"].replace(tzinfo=None), r["product"]): r["n"]
            for r in latest_counts(spark, run.sink, "product").collect()}
     assert got == {(T0 + 5 * m, "Cup"): 2, (T0 + 90 * m, "Cup"): 1, (T0 + 89 * m, "Cup"): 1}
+
+
+def test_feed_of_part_files_equals_one_file(spark, sf001, tmp_path):
+    from quarry.plans import feeds
+    from quarry.session import read_table
+
+    read_table(spark, sf001, "feed_lines").repartition(3).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert feeds.number_stream_total(spark, str(tmp_path)).collect() == feeds.number_stream_total(spark, sf001).collect()
