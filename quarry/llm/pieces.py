@@ -45,22 +45,49 @@ def read_definition(path: str) -> str:
     return text
 
 
+class Recent:
+    """Remembers what ``compute`` gave for the keys asked for lately.
+
+    When ``limit`` keys are held they become the old ones; old keys that are asked for again are
+    kept, and the others go at the next change. Frequent words thus stay, and rare ones make room.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], limit: int):
+        self._compute, self._limit = compute, limit
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def __call__(self, keys: list[str]) -> list[bytes]:
+        if len(self._new) > self._limit:
+            self._old, self._new = self._new, {}
+        known, old = self._new, self._old
+        found = list(map(known.get, keys))
+        if None in found:
+            unknown = []
+            for key in {k for k, v in zip(keys, found) if v is None}:
+                if key in old:
+                    known[key] = old[key]
+                else:
+                    unknown.append(key)
+            known.update(zip(unknown, self._compute(unknown)))
+            found = list(map(known.__getitem__, keys))
+        return found
+
+
 class PieceEncoder:
     """Encodes texts with ``encode_words``, a function from the parts of a text to their ids.
 
-    At most ``limit`` pieces and as many words are remembered; a memory starts anew when it is
-    full, which changes the speed and never the ids.
+    Some ``limit`` pieces and as many words are remembered, which changes the speed and never the ids.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-                 specials: dict[str, int], limit: int = 400_000):
+                 specials: dict[str, int], limit: int = 300_000):
         self._encode_words = encode_words
         self._specials = {k: pack("<I", v) for k, v in specials.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") \
             if specials else None
-        self._limit = limit
-        self._after_space: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._words = Recent(self._new_words, limit)
+        self._after_space = Recent(self._new_pieces, limit)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of one text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -72,29 +99,15 @@ class PieceEncoder:
 
     def _plain(self, text: str) -> bytes:
         if _SPACE_AFTER_SPACE.search(text):
-            return b"".join(self._word_ids(_SPLIT.findall(text)))
+            return b"".join(self._words(_SPLIT.findall(text)))
         first, *pieces = text.split(" ")
-        known = self._after_space
-        found = list(map(known.get, pieces))
-        if None in found:
-            if len(known) > self._limit:
-                known.clear()
-            new = [p for p, ids in zip(pieces, found) if ids is None] if known else list(set(pieces))
-            split = [_SPLIT.findall(" " + p) for p in new]
-            ids = iter(self._word_ids([w for words in split for w in words]))
-            for piece, words in zip(new, split):
-                known[piece] = b"".join(islice(ids, len(words)))
-            found = list(map(known.__getitem__, pieces))
-        return b"".join(self._word_ids(_SPLIT.findall(first)) + found)
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        known = self._words
-        found = list(map(known.get, words))
-        if None in found:
-            if len(known) > self._limit:
-                known.clear()
-            new = list({w for w, ids in zip(words, found) if ids is None} if known else set(words))
-            for word, ids in zip(new, self._encode_words(new)):
-                known[word] = pack("<%dI" % len(ids), *ids)
-            found = list(map(known.__getitem__, words))
-        return found
+        return b"".join(self._words(_SPLIT.findall(first)) + self._after_space(pieces))
+
+    def _new_words(self, words: list[str]) -> list[bytes]:
+        return [pack("<%dI" % len(ids), *ids) for ids in self._encode_words(words)]
+
+    def _new_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that follow a space."""
+        split = [[" " + p] if p.isascii() and p.isalpha() else _SPLIT.findall(" " + p) for p in pieces]
+        ids = iter(self._words([w for words in split for w in words]))
+        return [b"".join(islice(ids, len(words))) for words in split]

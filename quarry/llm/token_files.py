@@ -10,6 +10,7 @@ Parquet table beside the files, says where each document lies.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,8 @@ BATCH_ROWS = 64
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> PieceEncoder:
+    # A task has one core, on which the tokenizer's own threads would wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
