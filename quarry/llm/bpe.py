@@ -176,7 +176,8 @@ def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
             out.append(b"".join(map(strings.__getitem__, known.tolist())).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
-    return texts(ids)
+    # Directly on top of encode(), Spark would run encode() once for the ids and again for the texts.
+    return texts(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def default_tokenizer_file() -> str:

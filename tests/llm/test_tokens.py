@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.bpe import decode, encode
+from quarry.llm.pieces import PieceEncoder
 from quarry.llm.token_files import read_token_files, write_token_files
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -57,3 +58,17 @@ def test_token_files_give_back_every_document(spark, texts, tmp_path):
 def test_no_documents(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"file://{tmp_path}/none", FILE, end_id=2)
     assert read_token_files(spark, f"file://{tmp_path}/none").isEmpty()
+
+
+def test_a_full_memory_changes_no_ids(texts):
+    plain = Tokenizer.from_file(FILE)
+    small = PieceEncoder(lambda words: [plain.encode(w, add_special_tokens=False).ids for w in words], {}, limit=3)
+    for text in filter(None, texts[:200]):
+        if "<|endoftext|>" not in text:
+            assert np.frombuffer(small.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_texts_are_encoded_once_for_ids_and_decoding(spark):
+    df = spark.createDataFrame([("a b",)], "text string").select(encode(spark, F.col("text"), FILE).alias("ids"))
+    plan = df.select("ids", decode(spark, F.col("ids"), FILE))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ids(text") == 1
