@@ -109,7 +109,7 @@ class BytePairEncoder:
             if size <= end:
                 pair = (last[end + 1 - size], token)
                 if (ok := fits.get(pair)) is None:
-                    if len(fits) > 1_000_000:
+                    if len(fits) > 200_000:
                         fits.clear()
                     ok = fits[pair] = self._stays_apart(*pair)
                 if not ok:
@@ -128,7 +128,7 @@ class BytePairEncoder:
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> PieceEncoder:
     table = BytePairEncoder(definition)
-    return PieceEncoder(table.encode_words, table.specials)
+    return PieceEncoder(table.encode_words, table.specials, limit=150_000)
 
 
 @lru_cache(maxsize=2)
