@@ -171,7 +171,9 @@ def _judge(df: DataFrame, id_col: str, text_col: str, n: int, similarity: float,
     # The sketches are small against the texts; everything below but the last comparison works on them.
     known = docs.withColumn("s", sketch("text")).select("id", "row", "s.key", "s.bands").checkpoint()
     classes = known.groupBy("key").agg(F.min("row").alias("rep"), F.count("*").alias("copies")).persist()
-    singles = known.join(classes.select("rep", "copies"), F.col("row") == F.col("rep")).select("rep", "copies", "bands")
+    # A row that is repeated is one member of its buckets: counted twice, it would vanish from their fingerprint.
+    singles = (known.join(classes.select("rep", "copies"), F.col("row") == F.col("rep")).select("rep", "copies", "bands")
+               .dropDuplicates(["rep"]))
     members = singles.select("rep", F.posexplode("bands").alias("band", "hash"))
     buckets = (members.groupBy("band", "hash")
                .agg(F.count("*").alias("n"), F.min("rep").alias("low"), F.max("rep").alias("high"),

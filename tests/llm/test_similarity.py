@@ -54,6 +54,22 @@ def test_one_row_of_each_class_stays(spark, texts):
     assert join_similar(kept).where("n_links > 0").isEmpty()
 
 
+def test_near_copies_whose_rows_all_occur_twice(spark):
+    """The similarities lie about the threshold, so that the texts meet in ever other company."""
+    draw, rows = random.Random(11), []
+    for group in range(12):
+        base = words(draw, 100)
+        for i in range(8):
+            copy = list(base)
+            copy[draw.randrange(len(copy))] = f"own{i}"
+            rows.append((10 * group + i, " ".join(copy), None, None))
+    rows += rows
+    sets = [grams(r[1]) for r in rows]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    got = join_similar(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.n_links) for r in got) == sorted((r[0], n) for r, n in zip(rows, links))
+
+
 def test_large_group_of_copies(spark):
     """More near copies than one block holds, each with one word of its own."""
     base = words(random.Random(5), 200)
