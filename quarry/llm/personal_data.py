@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import once
@@ -121,8 +121,9 @@ def proposed_spans(text: Column) -> Column:
 def likely_formats(df: DataFrame, text_col: str = "text", precision: float = 0.95, seed: int = 7) -> list[str]:
     """Formats of proposed spans that the trees rate as personal data.
 
-    The threshold is the lowest rating from which on at least ``precision`` of the corpus's spans
-    are certain finds. The list is bounded by the number of formats, whatever the corpus's size.
+    A rating counts if at least ``precision`` of the corpus's spans with just this rating are
+    certain finds; better rated spans, however many, do not make up for it. The list is bounded by
+    the number of formats, whatever the corpus's size.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     certain = once(certain_spans(text), lambda sure: F.transform(proposed_spans(text), lambda s: F.struct(
@@ -137,11 +138,9 @@ def likely_formats(df: DataFrame, text_col: str = "text", precision: float = 0.9
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
     trees = GBTClassifier(weightCol="weight", maxIter=8, maxDepth=4, stepSize=0.3, seed=seed).fit(table)
     rated = (trees.transform(table).select("format", "label", "weight", vector_to_array("probability")[1].alias("p"))
-             .groupBy("format", "p").agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("sure")))
-    down = Window.orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    share = rated.select("format", "p", (F.sum("sure").over(down) / F.sum("n").over(down)).alias("share"))
-    least = share.where(F.col("share") >= precision).agg(F.min("p")).first()[0]  # formats are few
-    return [] if least is None else [r["format"] for r in share.where(F.col("p") >= least).select("format").collect()]
+             .groupBy("p").agg((F.sum(F.col("weight") * F.col("label")) / F.sum("weight")).alias("share"),
+                               F.collect_set("format").alias("formats")))
+    return [f for r in rated.where(F.col("share") >= precision).collect() for f in r["formats"]]
 
 
 def personal_spans(text: Column, formats: list[str]) -> Column:

@@ -70,3 +70,10 @@ def test_trees_accept_formats_that_are_nearly_always_certain(spark):
     rows = [(f"write to user{i}@mail.example.org today",) for i in range(300)] + [(f"order 12 34 {i + 10} 56",) for i in range(300)]
     formats = likely_formats(spark.createDataFrame(rows, "text string"))
     assert formats and all(f.startswith("0,") for f in formats)  # addresses are accepted, order numbers are not
+
+
+def test_dates_among_many_addresses_stay(spark):
+    rows = [(f"write to user{i}@mail.example.org today",) for i in range(400)] + [(f"on 2024-01-{i} we met",) for i in range(10, 15)]
+    df = spark.createDataFrame(rows, "text string")
+    assert all(f.startswith("0,") for f in likely_formats(df))
+    assert {r.text for r in redact_documents(df).collect()} == {"write to [EMAIL] today", *(t for t, in rows[400:])}
