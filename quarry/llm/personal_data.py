@@ -3,7 +3,8 @@
 Strict patterns with checks (digit counts, Luhn, octets) find what is certain. Loose generators
 propose further, overlapping spans: anything that resembles a mail address or a long number.
 Boosted trees learn from the corpus, by a span's format and the words before it, how often such
-spans are certain finds; spans whose kind nearly always is are redacted too, even where one
+spans are personal data: certain finds, or the same in another spelling, such as "(at)" for "@" or
+a local number after "phone". Spans whose kind nearly always is are redacted too, even where one
 mistyped digit fails the check.
 
 Formats are counted before the trees are fitted, so that the training table has one weighted
@@ -34,11 +35,16 @@ PATTERNS = {
 }
 #: Loose generators.
 LOOSE = {
-    "mail": r"[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9][A-Za-z0-9.-]*",
+    "mail": r"[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9][A-Za-z0-9.-]*(?<![.-])",
     "number": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])",
 }
 LOOSE_KIND = "likely"
 CUES = r"(?i)\b(?:mail|e-mail|contact|phone|tel|call|fax|mobile|card|visa|account|iban|ip|address)\W*$"
+PHONE_CUES = r"(?i)\b(?:phone|telephone|tel|call|fax|mobile|cell)(?:\W+(?:me|us|number|no|is|on|at))*\W*$"
+#: Other spellings of what the strict patterns find.
+SPELLED_AT = r" ?(?:\(at\)|\[at\]) ?"
+ADDRESS = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
+DATE = r"^(?:(?:19|20)\d\d([-. ]?)[01]\d\1[0-3]\d|[0-3]?\d([-. ])[0-3]?\d\2(?:19|20)\d\d)\b"
 FEATURES = ("is_number", "digits", "dots", "spaces", "dashes", "plus", "brackets", "cue")
 
 
@@ -112,22 +118,30 @@ def proposed_spans(text: Column) -> Column:
             return F.struct(s["start"].alias("start"), s["stop"].alias("stop"), F.concat_ws(
                 ",", F.lit(str(is_number)), F.least(F.length(_digits(value)), F.lit(20)).cast("string"),
                 count(value, ".", 4), count(value, " ", 4), count(value, "-", 4), count(value, "+", 1),
-                count(value, "()", 2), before.rlike(CUES).cast("int").cast("string")).alias("format"))
+                count(value, "()[]", 2), F.when(before.rlike(PHONE_CUES), "2").when(before.rlike(CUES), "1").otherwise("0"))
+                .alias("format"))
         return one
 
     return F.concat(*(F.transform(_matches(text, p), described(int(k == "number"))) for k, p in LOOSE.items()))
 
 
+def _spelled_otherwise(value: Column, form: Column) -> Column:
+    """Whether a proposed span is an address with its @ spelled out, or a local number after a word for phone."""
+    return F.when(form.startswith("0,"), F.regexp_replace(value, SPELLED_AT, "@").rlike(ADDRESS)).otherwise(
+        form.endswith(",2") & F.length(_digits(value)).between(7, 15) & ~value.rlike(DATE))
+
+
 def likely_formats(df: DataFrame, text_col: str = "text", precision: float = 0.95, seed: int = 7) -> list[str]:
     """Formats of proposed spans that the trees rate as personal data.
 
     A rating counts if at least ``precision`` of the corpus's spans with just this rating are
-    certain finds; better rated spans, however many, do not make up for it. The list is bounded by
+    certain finds or other spellings of such; better rated spans, however many, do not make up for it. The list is bounded by
     the number of formats, whatever the corpus's size.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     certain = once(certain_spans(text), lambda sure: F.transform(proposed_spans(text), lambda s: F.struct(
-        s["format"].alias("format"), F.exists(sure, lambda c: (c["start"] == s["start"]) & (c["stop"] == s["stop"]))
+        s["format"].alias("format"), (F.exists(sure, lambda c: (c["start"] == s["start"]) & (c["stop"] == s["stop"]))
+                                      | _spelled_otherwise(F.substring(text, s["start"] + 1, s["stop"] - s["start"]), s["format"]))
         .cast("double").alias("label"))))
     counted = (df.where(text.rlike("[0-9@]|[(\\[]at[)\\]]")).select(F.inline(certain)).groupBy("format", "label")
                .agg(F.count("*").cast("double").alias("weight")).persist())

@@ -77,3 +77,12 @@ def test_dates_among_many_addresses_stay(spark):
     df = spark.createDataFrame(rows, "text string")
     assert all(f.startswith("0,") for f in likely_formats(df))
     assert {r.text for r in redact_documents(df).collect()} == {"write to [EMAIL] today", *(t for t, in rows[400:])}
+
+
+def test_other_spellings_of_addresses_and_numbers_are_found(spark):
+    rows = [(t.format(i),) for i in range(10, 29) for t in (
+        "write to user{0} (at) mail.example.org. Thanks", "phone number: (017) 555-77{0} today", "see user{0}@mail.example.org",
+        "call 2024-01-{0} again", "order 12 34 {0} 56", "meet (at) noon {0}")]
+    got = {r.text for r in redact_documents(spark.createDataFrame(rows, "text string")).collect()}
+    assert got == {"write to [LIKELY]. Thanks", "phone number: [LIKELY] today", "see [EMAIL]",
+                   *(t for t, in rows if t.startswith(("call", "order", "meet")))}
