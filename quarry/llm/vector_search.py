@@ -6,6 +6,9 @@ neighbour: the closer its projection lies to a slot's border, the sooner the slo
 The candidates of all tables are merged and ranked by their exact inner product.
 
 Inner products become distances by one more component, which gives all vectors equal length.
+That component would hide all others of vectors far shorter than the longest, so vectors are
+hashed in bands of similar length. Queries for which the buckets visited hold too few vectors
+are compared with all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from quarry.session import read_table
 
 #: Vectors of one bucket that are searched together; larger buckets are split.
 PART_ROWS = 50_000
+#: Vectors that are searched together where a query is compared with all.
+SCAN_ROWS = 5_000
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:
@@ -29,12 +34,16 @@ def _matrix(rows: pa.Array) -> np.ndarray:
 
 
 class StableHash:
-    """``tables`` hashes of ``slots`` projections each, with slots of ``width`` standard deviations."""
+    """``tables`` hashes of ``slots`` projections each, with slots of ``width`` standard deviations.
+
+    Each band holds the vectors from half its greatest length up; that of the first is ``norm``.
+    """
 
     def __init__(self, dim: int, norm: float, tables: int, slots: int, width: float, seed: int):
         draw = np.random.default_rng(seed)
         self.norm, self.tables, self.slots = norm, tables, slots
-        self.directions = draw.normal(size=(dim + 1, tables * slots)) / (width * norm)
+        self.names = tables * 1000 ** slots  # of one band
+        self.directions = draw.normal(size=(dim + 1, tables * slots)) / width
         self.shifts = draw.uniform(size=tables * slots)
 
     def _places(self, x: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -47,12 +56,16 @@ class StableHash:
 
     def buckets(self, x: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        rest = np.sqrt(np.maximum(self.norm ** 2 - (x * x).sum(axis=1), 0))
-        return self._names(np.floor(self._places(x, rest)))
+        lengths = np.maximum(np.linalg.norm(x, axis=1), np.finfo(float).tiny)
+        band = np.maximum(np.floor(np.log2(self.norm) - np.log2(lengths)), 0).astype(np.int64)[:, None]
+        x = np.ldexp(x, band) / self.norm
+        rest = np.sqrt(np.maximum(1 - (x * x).sum(axis=1), 0))
+        return self._names(np.floor(self._places(x, rest))) + band * self.names
 
     def probes(self, q: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` likeliest buckets of each query in each table."""
-        q = q * (self.norm / np.linalg.norm(q, axis=1, keepdims=True))
+        """The ``n`` likeliest buckets of each query in each table of the first band; those of the
+        other bands follow at steps of ``names``."""
+        q = q / np.linalg.norm(q, axis=1, keepdims=True)
         at = self._places(q, np.zeros(len(q)))
         own, steps = np.floor(at), np.array(list(product(range(-3, 4), repeat=self.slots)))
         within = (at - own)[:, :, None, :]
@@ -80,9 +93,20 @@ def best_in_bucket(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         rows, pa.list_(pa.struct({"loss": pa.float64(), "vec_id": pa.int64()})))})
 
 
+def _search(index: DataFrame, probing: DataFrame, parts: int, k: int) -> DataFrame:
+    """(query, near): the ``k`` best of the vectors in all buckets that a query visits."""
+    probing = probing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = (index.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).groupBy("bucket", "part")
+             .cogroup(probing.groupBy("bucket", "part"))
+             .applyInArrow(lambda a, b: best_in_bucket(a, b, k), "query long, near array<struct<loss: double, vec_id: long>>"))
+    # At most k candidates for a query from each part of a bucket.
+    return found.groupBy("query").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list("near")))), 1, k).alias("near"))
+
+
 def nearest(df: DataFrame, is_query: Column, k: int = 20, tables: int = 2, slots: int = 2, width: float = 1.0,
             probes: int = 20, seed: int = 7) -> DataFrame:
-    """(query_id, rank, vec_id, score): up to ``k`` nearest other vectors of every query.
+    """(query_id, rank, vec_id, score): the ``k`` nearest other vectors of every query, or all if there are fewer.
 
     ``df`` has vec_id and embedding. Vectors that are null, zero, shorter than the longest ones or
     hold null or non-finite components, and rows without an id take no part; repeated ids are one
@@ -112,21 +136,24 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, tables: int = 2, slots
     first = F.row_number().over(Window.partitionBy("same").orderBy("vec_id"))
     index = rows.select("vec_id", "same", "vector").withColumn("n", first).where(F.col("n") <= k + 1)
     index = index.select("vec_id", "vector", F.explode(buckets("vector")).alias("bucket")).persist()
-    largest_bucket = index.groupBy("bucket").count().agg(F.max("count")).first()[0]
-    parts = -(-largest_bucket // PART_ROWS)
+    largest_bucket, entries, bands = index.groupBy("bucket").count().agg(
+        F.max("count"), F.sum("count"), F.collect_set(F.floor(F.col("bucket") / hashed.names))).first()
+    total = entries // tables
     # Queries with equal vectors are searched for once.
     asked = rows.where("asks").select("vec_id", "same")
     once = asked.groupBy("same").agg(F.min("vec_id").alias("query"))
-    probing = (rows.where("asks").select("vec_id", "vector").join(once, F.col("vec_id") == F.col("query"))
-               .select("query", F.col("vector").alias("wanted"), F.explode(F.array_distinct(visited("vector"))).alias("bucket"))
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
-    found = (index.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).groupBy("bucket", "part")
-             .cogroup(probing.groupBy("bucket", "part"))
-             .applyInArrow(lambda a, b: best_in_bucket(a, b, k + 1),
-                           "query long, near array<struct<loss: double, vec_id: long>>"))
-    # At most tables * probes * (k + 1) candidates for a query.
-    merged = found.groupBy("query").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list("near")))), 1, k + 1).alias("near"))
+    wanted = (rows.where("asks").select("vec_id", "vector").join(once, F.col("vec_id") == F.col("query"))
+              .select("query", F.col("vector").alias("wanted")))
+    probing = (wanted.withColumn("first", F.explode(F.array_distinct(visited("wanted"))))
+               .withColumn("step", F.explode(F.array(*(F.lit(b * hashed.names).cast("long") for b in bands))))
+               .select("query", "wanted", (F.col("first") + F.col("step")).alias("bucket")))
+    merged = _search(index, probing, -(-largest_bucket // PART_ROWS), k + 1).persist()
+    enough = merged.where(F.size("near") >= min(k + 1, total))
+    short = wanted.join(enough, "query", "left_anti").withColumn("bucket", F.lit(0).cast("long")).persist()
+    if not short.isEmpty():
+        # The first table has every vector once.
+        everything = index.where(F.col("bucket") % tables == 0).withColumn("bucket", F.lit(0).cast("long"))
+        merged = enough.unionByName(_search(everything, short, -(-total // SCAN_ROWS), k + 1))
     own = (asked.join(once, "same").join(merged, "query")
            .select("vec_id", F.slice(F.filter("near", lambda c: c["vec_id"] != F.col("vec_id")), 1, k).alias("near")))
     return own.select(F.col("vec_id").alias("query_id"), F.posexplode("near").alias("at", "c")).select(

@@ -86,3 +86,21 @@ def test_neighbours_against_brute_force(spark):
 def test_few_vectors_give_all_others(spark):
     df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()] == [1, 2, 3]
+
+
+def test_every_query_finds_enough_beside_one_long_vector(spark):
+    x = np.random.default_rng(5).normal(size=(600, 12))
+    x[0] *= 1e6
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got: dict[int, set] = {}
+    for r in nearest(df, F.col("vec_id") > 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(1, 600)) and {len(v) for v in got.values()} == {20}
+    best = {i: set([j for j in np.argsort(-(x @ x[i])) if j != i][:20]) for i in got}
+    assert sum(len(best[i] & got[i]) for i in got) >= 0.9 * 599 * 20
+
+
+def test_few_vectors_in_all_directions_give_all_others(spark):
+    x = np.random.default_rng(6).normal(size=(15, 3)) * np.logspace(0, 6, 15)[:, None]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert nearest(df, F.lit(True), probes=2).count() == 15 * 14
