@@ -25,6 +25,8 @@ from quarry.session import read_table
 
 #: Vectors of one bucket that are searched together; larger buckets are split.
 PART_ROWS = 50_000
+#: Queries of one bucket that are searched for together; more are split.
+QUERY_ROWS = 50_000
 #: Vectors that are searched together where a query is compared with all.
 SCAN_ROWS = 5_000
 
@@ -93,12 +95,28 @@ def best_in_bucket(index: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         rows, pa.list_(pa.struct({"loss": pa.float64(), "vec_id": pa.int64()})))})
 
 
+def deal(index: DataFrame, probing: DataFrame, parts: int, most: int = QUERY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both sides with bucket, part and block, by which every query meets each vector of its buckets once.
+
+    Vectors are dealt into parts. Where more than ``most`` queries visit a bucket, they are dealt into blocks.
+    """
+    crowded = F.broadcast(probing.groupBy("bucket").count().where(F.col("count") > most)
+                          .select("bucket", F.ceil(F.col("count") / most).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    block = F.pmod(F.xxhash64("query"), blocks).cast("int")
+    return (index.join(crowded, "bucket", "left").withColumn("part", part)
+            .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"),
+            probing.join(crowded, "bucket", "left").withColumn("block", block)
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).drop("blocks"))
+
+
 def _search(index: DataFrame, probing: DataFrame, parts: int, k: int) -> DataFrame:
     """(query, near): the ``k`` best of the vectors in all buckets that a query visits."""
-    probing = probing.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    found = (index.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).groupBy("bucket", "part")
-             .cogroup(probing.groupBy("bucket", "part"))
-             .applyInArrow(lambda a, b: best_in_bucket(a, b, k), "query long, near array<struct<loss: double, vec_id: long>>"))
+    cell = ["bucket", "part", "block"]
+    vectors, queries = deal(index, probing, parts)
+    found = vectors.groupBy(*cell).cogroup(queries.groupBy(*cell)).applyInArrow(
+        lambda a, b: best_in_bucket(a, b, k), "query long, near array<struct<loss: double, vec_id: long>>")
     # At most k candidates for a query from each part of a bucket.
     return found.groupBy("query").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(
         F.collect_list("near")))), 1, k).alias("near"))

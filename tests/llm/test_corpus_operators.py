@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.llm.quality import score_documents
 from quarry.llm.sharding import SIXTEEN, number_within, place, with_shard
 from quarry.llm.url_lists import match_lists
-from quarry.llm.vector_search import nearest
+from quarry.llm.vector_search import deal, nearest
 
 
 def test_quality_on_held_out_rows(spark):
@@ -104,3 +104,13 @@ def test_few_vectors_in_all_directions_give_all_others(spark):
     x = np.random.default_rng(6).normal(size=(15, 3)) * np.logspace(0, 6, 15)[:, None]
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     assert nearest(df, F.lit(True), probes=2).count() == 15 * 14
+
+
+def test_queries_of_a_crowded_bucket_are_dealt_out(spark):
+    index = spark.range(40).select(F.col("id").alias("vec_id"), (F.col("id") % 2).alias("bucket"))
+    probing = spark.range(500).select(F.col("id").alias("query"), F.when(F.col("id") < 490, 0).otherwise(1).cast("long").alias("bucket"))
+    vectors, queries = deal(index, probing, 3, most=50)
+    cell = ["bucket", "part", "block"]
+    assert queries.groupBy(*cell).count().agg(F.max("count")).first()[0] < 100
+    met = vectors.join(queries, cell).groupBy("vec_id", "query").count()
+    assert met.count() == 500 * 20 and met.where("count > 1").isEmpty()
