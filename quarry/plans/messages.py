@@ -217,15 +217,18 @@ def spam_cross_validation_by_refit(spark: SparkSession, root: str, folds: int =
 
 
 EMBEDDING_SIZE = 50
-#: Parts that the vectors are fitted on side by side; fixed, as the result depends on it.
+#: Least number of parts that the vectors are fitted on side by side, and most messages of a part.
+#: The result depends on the number of parts, so it follows from the messages and not from the cluster.
 EMBEDDING_PARTITIONS = 4
+EMBEDDING_PART_ROWS = 50_000
 
 
 def message_embeddings(spark: SparkSession, root: str, size: int = EMBEDDING_SIZE) -> DataFrame:
     """Each message as the mean of its token vectors, the vectors fitted by skip-gram
     Word2Vec on the messages' tokens. Every token has a vector, however rare it is."""
     docs = _messages(spark, root).select("msg_id", basic_english_tokens("v2").alias("tokens"))
+    parts = max(EMBEDDING_PARTITIONS, -(-docs.count() // EMBEDDING_PART_ROWS))
     model = Word2Vec(vectorSize=size, minCount=1, seed=SEED, inputCol="tokens", outputCol="_vec",
-                     numPartitions=EMBEDDING_PARTITIONS, maxIter=1).fit(docs)
+                     numPartitions=parts, maxIter=1).fit(docs)
     return model.transform(docs).select("msg_id", F.size("tokens").alias("n_tokens"),
                                         vector_to_array("_vec").alias("embedding"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from quarry.plans import cars, embeddings, patients
+from quarry.plans import cars, embeddings, messages, patients
 
 FEATURES = ["car_age", "engine_cc", "power_bhp"]
 
@@ -132,3 +132,12 @@ def test_logit_summary_is_the_maximum_likelihood_fit(spark, sf001):
     for i, t in enumerate(patients.MODEL_FEATURES):
         assert _close(got[t]["coefficient"], w[i], 1e-5)
         assert _close(got[t]["std_error"], se[i], 1e-5)
+
+
+def test_message_vectors_are_fitted_on_more_parts_of_more_messages(spark, sf001, monkeypatch):
+    parts, fitted = [], messages.Word2Vec
+    monkeypatch.setattr(messages, "Word2Vec", lambda **k: parts.append(k["numPartitions"]) or fitted(**k))
+    n = messages.message_embeddings(spark, sf001).count()
+    monkeypatch.setattr(messages, "EMBEDDING_PART_ROWS", n // 6, raising=False)
+    assert messages.message_embeddings(spark, sf001).count() == n
+    assert parts[0] == 4 and parts[1] >= 6
