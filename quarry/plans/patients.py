@@ -67,10 +67,11 @@ def heart_logit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heart_logit_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted probability of heart disease per modelled patient."""
+    """Predicted probability of heart disease per modelled patient; null if the fit did not converge."""
     rows = model_rows(spark, root)
-    w, _, _ = logistic_irls(rows, MODEL_FEATURES, "chd", intercept=False)
-    return rows.select("patient_id", probability(w, MODEL_FEATURES, intercept=False).alias("probability"))
+    w, _, ok = logistic_irls(rows, MODEL_FEATURES, "chd", intercept=False)
+    found = probability(w, MODEL_FEATURES, intercept=False) if ok else F.lit(None).cast("double")
+    return rows.select("patient_id", found.alias("probability"))
 
 
 NB_FEATURES = ["sbp", "tobacco", "ldl", "adiposity", "typea", "obesity", "alcohol", "age"]

@@ -141,3 +141,15 @@ def test_message_vectors_are_fitted_on_more_parts_of_more_messages(spark, sf001,
     monkeypatch.setattr(messages, "EMBEDDING_PART_ROWS", n // 6, raising=False)
     assert messages.message_embeddings(spark, sf001).count() == n
     assert parts[0] == 4 and parts[1] >= 6
+
+
+
+def test_probabilities_of_separable_patients_are_null(spark, tmp_path):
+    """Made-up patients whose disease follows from one comparison, so that no finite weights fit best."""
+    draw = np.random.default_rng(1)
+    rows = pd.DataFrame(draw.uniform(1, 9, (200, 8)), columns=patients.MEASURES)
+    rows = rows.assign(patient_id=range(200), famhist="Absent", chd=(rows.tobacco > rows.ldl).astype(int))
+    rows.loc[::2, "famhist"] = "Present"
+    spark.createDataFrame(rows).write.parquet(f"{tmp_path}/patients.parquet")
+    got = patients.heart_logit_probabilities(spark, str(tmp_path)).collect()
+    assert len(got) == 200 and {r.probability for r in got} == {None}
