@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ BLOCK_CHARACTERS = 32_000_000
 #: Hash buckets of words; a task remembers the words of one bucket at a time.
 BUCKETS = 4096
 
+# Ends the ids of one word among those of many, and a word among others: UTF-8 has no such byte.
+_END, _END_BYTE = np.uint32(0xFFFFFFFF), b"\xff"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file: one base64 token and its rank per line."""
@@ -39,10 +43,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def concatenate(table: pa.Array, picks: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Entries of the binary ``table`` at ``picks``, joined up to each of ``ends``: one value per end."""
+    """Entries of the large binary ``table`` at ``picks``, joined up to each of ``ends``: one value per end."""
     if not len(picks):
         return pa.array([b""] * len(ends), pa.binary())
-    taken = table.cast(pa.large_binary()).take(pa.array(picks))
+    taken = table.take(pa.array(picks))
     borders = np.frombuffer(taken.buffers()[1], "<i8")[np.concatenate([[0], ends]).astype(int)]
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(ends), [None, pa.py_buffer(borders.tobytes()), taken.buffers()[2]]).cast(pa.binary())
@@ -57,19 +61,21 @@ def encode_corpus(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_c
     """
     context = df.sparkSession.sparkContext
     ranks, splitter = context.broadcast(read_ranks(ranks_file)), context.broadcast(word_splitter())
-    names = ["block", "id", "codes", "bucket", "words"]
+    names = ["block", "id", "bucket", "codes", "words"]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text as the numbers of its words, and after each block its words by bucket."""
         words_of, block, size = splitter.value, TaskContext.get().partitionId() << 32, 0
         numbers: dict[str, int] = defaultdict(count().__next__)
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             codes = []
             for text in batch.column(1).to_pylist():
                 words = words_of(text or "")
-                codes.append(np.fromiter(map(numbers.__getitem__, words), "<u4", len(words)).tobytes())
+                codes.append(pack(np.fromiter(map(numbers.__getitem__, words), "<u4", len(words))))
                 size += len(text or "")
-            yield _rows(names, [block] * len(codes), batch.column(0), codes)
+            empty = [None] * len(codes)
+            yield rows_of(block, batch.column(0), empty, codes, empty)
             if size >= block_characters:
                 yield words_by_bucket(block, numbers, batch.column(0).type)
                 block, size, numbers = block + 1, 0, defaultdict(count().__next__)
@@ -77,18 +83,22 @@ def encode_corpus(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_c
             yield words_by_bucket(block, numbers, batch.column(0).type)
 
     def words_by_bucket(block: int, numbers: dict[str, int], id_type: pa.DataType) -> pa.RecordBatch:
-        words = pa.array(list(numbers), pa.string())
-        place = np.fromiter((crc32(w.encode()) % buckets for w in numbers), "<i4", len(numbers))
+        pack = zstandard.ZstdCompressor(level=1).compress
+        words = np.array([w.encode() for w in numbers], object)
+        place = np.fromiter((crc32(w) % buckets for w in words), "<i4", len(words))
         order = np.argsort(place, kind="stable").astype("<u4")
         used, starts = np.unique(place[order], return_index=True)
-        ends = np.append(starts, len(order)).astype("<i4")
-        codes = [order[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-        return _rows(names, [block] * len(used), pa.nulls(len(used), id_type), codes, pa.array(used),
-                     pa.ListArray.from_arrays(ends, words.take(pa.array(order))))
+        runs = np.split(order, starts[1:])
+        return rows_of(block, pa.nulls(len(used), id_type), used, list(map(pack, runs)),
+                       [pack(_END_BYTE.join(words[run])) for run in runs])
+
+    def rows_of(block: int, ids: pa.Array, bucket: Sequence, codes: list[bytes], words: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([block] * len(codes), pa.int64()), ids, pa.array(bucket, pa.int32()),
+                                           pa.array(codes, pa.binary()), pa.array(words, pa.binary())], names)
 
     def words_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(batch.column(3).is_valid()).select(["block", "codes", "bucket", "words"])
+            yield batch.filter(batch.column(2).is_valid()).select(["block", "bucket", "codes", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of each word; all rows of a bucket come one after another."""
@@ -96,54 +106,51 @@ def encode_corpus(df: DataFrame, ranks_file: str, id_col: str = "doc_id", text_c
 
         # The pattern takes a word as it comes, as texts were split before.
         encoder = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks.value, special_tokens={})
+        pack, unpack = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
         bucket, known = None, {}
         for batch in batches:
             ids = []
-            for of, words in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for of, words in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
                 if of != bucket:
                     bucket, known = of, {}
+                words = unpack(words).split(_END_BYTE)
                 for word in words:
                     if word not in known:
-                        known[word] = np.array(encoder.encode_ordinary(word), "<u4").tobytes()
-                ids.append([known[word] for word in words])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.binary()))],
+                        known[word] = np.array([*encoder.encode_ordinary(word.decode()), _END], "<u4").tobytes()
+                ids.append(pack(b"".join([known[word] for word in words])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.binary())],
                                              ["block", "codes", "ids"])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         """Ids of a block's texts from those of its words."""
-        texts = texts.filter(texts["bucket"].is_null()).combine_chunks()
-        codes = np.frombuffer(b"".join(texts["codes"].to_pylist()), "<u4")
-        ends = np.cumsum(pc.binary_length(texts["codes"]).to_numpy()) // 4
-        order = np.argsort(np.frombuffer(b"".join(words["codes"].to_pylist()), "<u4"))
-        table = pa.concat_arrays([c.flatten() for c in words["ids"].chunks] or [pa.array([], pa.binary())])
-        return pa.table({"id": texts["id"], "ids": concatenate(table.take(pa.array(order)), codes, ends)})
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = texts.filter(texts["bucket"].is_null())
+        codes = [np.frombuffer(unpack(c), "<u4") for c in texts["codes"].to_pylist()]
+        order = np.argsort(np.frombuffer(b"".join(map(unpack, words["codes"].to_pylist())), "<u4"))
+        ids = np.frombuffer(b"".join(map(unpack, words["ids"].to_pylist())), "<u4")
+        borders = 4 * np.append(0, np.flatnonzero(ids == _END) - np.arange(len(order)))
+        table = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(order), [None, *map(pa.py_buffer, (borders.astype("<i8"), ids[ids != _END]))])
+        ends = np.cumsum(list(map(len, codes)))
+        return pa.table({"id": texts["id"], "ids": concatenate(table.take(pa.array(order)), np.concatenate(codes), ends)})
 
     id_type = df.schema[id_col].dataType.simpleString()
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Both readers take all columns, so that Spark splits the texts once and reuses the exchange.
-    parts = rows.mapInArrow(split, f"block long, id {id_type}, codes binary, bucket int, words array<string>"
+    parts = rows.mapInArrow(split, f"block long, id {id_type}, bucket int, codes binary, words binary"
                             ).repartition("block")
-    words = (parts.mapInArrow(words_only, "block long, codes binary, bucket int, words array<string>")
+    words = (parts.mapInArrow(words_only, "block long, bucket int, codes binary, words binary")
              .repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(encode, "block long, codes binary, ids array<binary>"))
+             .mapInArrow(encode, "block long, codes binary, ids binary"))
     return (parts.groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(assemble, f"id {id_type}, ids binary").withColumnRenamed("id", id_col))
 
 
-def _rows(names: list[str], block: list[int], ids: pa.Array, codes: list[bytes], bucket: pa.Array | None = None,
-          words: pa.Array | None = None) -> pa.RecordBatch:
-    n = len(block)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(block, pa.int64()), ids, pa.array(codes, pa.binary()),
-         pa.nulls(n, pa.int32()) if bucket is None else bucket,
-         pa.nulls(n, pa.list_(pa.string())) if words is None else words], names)
-
-
 def decode_ids(spark: SparkSession, ids: Column, ranks_file: str) -> Column:
     """Bytes of a text from ``ids`` in the form of ``encode_corpus``; null ids give none, unknown ones add nothing."""
     tokens = {i: token for token, i in read_ranks(ranks_file).items()}
     unknown = max(tokens) + 1
-    table = spark.sparkContext.broadcast(pa.array([tokens.get(i, b"") for i in range(unknown + 1)], pa.binary()))
+    table = spark.sparkContext.broadcast(pa.array([tokens.get(i, b"") for i in range(unknown + 1)], pa.large_binary()))
 
     @F.arrow_udf("binary")
     def texts(column: pa.Array) -> pa.Array:
