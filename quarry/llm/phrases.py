@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_rdd_checkpoint_dir, read_table
 
+#: Characters of the texts whose states move through a trie together.
+TEXT_CHARACTERS = 8_000_000
 #: Phrases in one broadcast trie, which takes about 100 bytes for each.
 TRIE_PHRASES = 1_000_000
 
@@ -34,6 +36,21 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_PLAIN).replace(b".", b" . ").split()
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """Groups and texts in portions that end with the text that brings them to ``TEXT_CHARACTERS``."""
+    groups, texts, size = [], [], 0
+    for batch in batches:
+        for group, text in zip(*batch.columns):
+            groups.append(group.as_py())
+            texts.append(text.as_py())
+            size += len(texts[-1] or "")
+            if size >= TEXT_CHARACTERS:
+                yield groups, texts
+                groups, texts, size = [], [], 0
+    if texts:
+        yield groups, texts
+
+
 class DoubleArrayTrie:
     """Paths of equal length: ``base[s] + w`` is the child of node ``s`` by symbol ``w`` if its parent is ``s``.
 
@@ -113,11 +130,11 @@ class KnownPhrases:
         codes, roots = [], []
         for group, text in zip(groups, texts):
             words = words_of(text)
-            codes.append(np.fromiter(map(local.__getitem__, words), np.int64, len(words)))
-            codes.append(np.zeros(self.length + 1, np.int64))
+            codes.append(np.fromiter(map(local.__getitem__, words), np.int32, len(words)))
+            codes.append(np.zeros(self.length + 1, np.int32))
             roots.append(self._numbers.get((group, None), -1))
         lengths = [len(a) + len(b) for a, b in zip(codes[::2], codes[1::2])]
-        words = np.concatenate(codes) if codes else np.zeros(0, np.int64)
+        words = np.concatenate(codes)
         symbols = np.array([self._numbers.get(w, -1) for w in local])[words]
         at = np.arange(len(words))
         nodes = self._trie.advance(np.zeros(len(words), np.int64), np.repeat(np.array(roots, np.int64), lengths))
@@ -141,9 +158,9 @@ class KnownPhrases:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(grp, phrase, n) for single words, and per group with a null phrase for all of them."""
-    for batch in batches:
+    for groups, texts in _portions(batches):
         words: dict[str, Counter] = defaultdict(Counter)
-        for group, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for group, text in zip(groups, texts):
             words[group].update(words_of(text))
         for group, counts in words.items():
             counts.pop(_BORDER, None)
@@ -181,8 +198,8 @@ def frequent_phrases(df: DataFrame, min_count: int, longest: int = 5, group_col:
                 KnownPhrases(rows["grp"].to_pylist(), rows["phrase"].to_pylist(), length, complete=tries == 1))
 
             def grow(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield phrases.value.grown(*(c.to_pylist() for c in batch.columns))
+                for groups, texts in _portions(batches):
+                    yield phrases.value.grown(groups, texts)
 
             counted.append(texts.mapInArrow(grow, schema))
         every = counted[0]
