@@ -41,22 +41,13 @@ from quarry.operators.regression import gradient_descent_history, lasso, linear_
 from quarry.operators.stats import correlation_pairs, covariance_pairs, t_tests
 from quarry.operators.text import encode_tokens, english_stop_words, fit_naive_bayes, score_naive_bayes, term_counts
 from quarry.functions.text import word_terms
+from quarry.sources.files import read_matrix
 from quarry.streaming.lines import file_line_stream, rounded_numbers, socket_line_stream, stream_batch_sums
 
 # ---------------------------------------------------------------------------------------------
 # Sources and sinks
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Comma-separated text rows to zero-based ``(i, j, v)`` cells. Empty lines and lines
-    starting with ``#`` are dropped before rows are numbered (in file order)."""
-    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    kept = lines.where((F.trim("value") != "") & ~F.trim("value").startswith("#"))
-    rows = with_global_index(kept, ["_pos"], "i")
-    return rows.select(F.col("i").cast("long"), F.posexplode(F.split("value", ",")).alias("j", "_t")) \
-        .select("i", F.col("j").cast("long").alias("j"), F.trim("_t").try_cast("double").alias("v"))
-
-
 def write_csv(df: DataFrame, path: str, id_col: str | None = None) -> None:
     """Write a table (or predictions) as CSV with a header; ``id_col`` is written first."""
     cols = ([id_col] if id_col else []) + [c for c in df.columns if c != id_col]

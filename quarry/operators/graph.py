@@ -56,6 +56,27 @@ def two_hop(edges: DataFrame, carry: str | None = "year") -> DataFrame:
     return out.select(*keep).distinct()
 
 
+def connected_groups(edges: DataFrame, by: str) -> DataFrame:
+    """``(by, node, group)``: nodes that chains of edges connect, separately for each value of ``by``.
+
+    A group is named by its smallest node. Each round takes the smallest name among a node's
+    neighbours and then the name of that node's own group, so long chains shrink fast; it ends when
+    no name changes. A node linked only to itself is a group of its own.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    links = (edges.select(by, "src", "dst").union(edges.select(by, "dst", "src")).distinct().checkpoint())
+    names = links.groupBy(by, F.col("src").alias("node")).agg(F.least(F.first("src"), F.min("dst")).alias("group")).checkpoint()
+    while True:
+        near = (links.join(names, (links[by] == names[by]) & (links["dst"] == names["node"]))
+                .groupBy(links[by], F.col("src").alias("node")).agg(F.min("group").alias("near")))
+        lower = names.join(near, [by, "node"]).select(by, "node", F.col("group").alias("old"), F.least("group", "near").alias("via"))
+        further = names.select(by, F.col("node").alias("via"), F.col("group").alias("far"))
+        step = lower.join(further, [by, "via"]).select(by, "node", "old", F.least("via", "far").alias("group")).checkpoint()
+        names = step.select(by, "node", "group")
+        if step.where("old <> group").isEmpty():
+            return names
+
+
 @dataclass
 class PathResult:
     """Cheapest costs and predecessors, and whether relaxation stopped before its cap."""

@@ -7,8 +7,9 @@ lines, lines with a leading space and lines cut short occur. One person is a hub
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators.graph import edges_from_sentences, two_hop, vertices_of
+from quarry.operators.graph import connected_groups, edges_from_sentences, two_hop, vertices_of
 from quarry.session import read_table
 
 
@@ -47,3 +48,12 @@ e AS (SELECT a AS src, b AS dst, y FROM k UNION SELECT b, a, y FROM k)
 SELECT DISTINCT e1.src AS person, e2.dst AS candidate, e2.y AS year
 FROM e e1 JOIN e e2 ON e1.dst = e2.src WHERE e2.dst <> e1.src
 """
+
+
+def relationship_groups(spark: SparkSession, root: str) -> DataFrame:
+    """People held together by one kind of relationship, with the group's smallest name and its size."""
+    edges = friend_edges(spark, root).where("relationship IS NOT NULL AND src IS NOT NULL AND dst IS NOT NULL")
+    groups = connected_groups(edges, "relationship")
+    sizes = groups.groupBy("relationship", "group").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, ["relationship", "group"]).select(
+        "relationship", F.col("node").alias("person"), F.col("group").alias("group_name"), "group_size")

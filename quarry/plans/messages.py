@@ -8,6 +8,7 @@ emoji and accents; some are very long and are processed whole.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +22,7 @@ from quarry.operators.ordering import token_offsets
 from quarry.operators.text import build_vocabulary, encode_tokens, english_stop_words, fit_naive_bayes, \
     score_naive_bayes, term_counts
 from quarry.session import read_table
+from quarry.streaming.lines import StreamRun, stream_batches
 
 SEED = 42
 TEST_SIZE = 0.33
@@ -151,6 +153,47 @@ def spam_filter(spark: SparkSession, root: str) -> DataFrame:
     return classification_report(spark, cm, LABELS)
 
 
+@dataclass
+class SpamFilter:
+    """A fitted filter: per term the log of its spam over its ham likelihood, and the log odds of spam."""
+
+    terms: DataFrame
+    log_odds: float
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> SpamFilter:
+        """Fit the filter of :func:`spam_filter` on messages with their label ``v1``."""
+        rows = _labelled(train)
+        table, priors = fit_naive_bayes(_terms(rows, english_stop_words()), rows, "msg_id", "label")
+        if set(priors) != {0, 1}:
+            raise ValueError("training needs messages of both labels")
+        weight = F.coalesce(F.col("log_p")[1], F.lit(priors[1][1])) - F.coalesce(F.col("log_p")[0], F.lit(priors[0][1]))
+        return cls(table.select("term", weight.alias("weight")), priors[1][0] - priors[0][0])
+
+    def save(self, path: str) -> None:
+        self.terms.write.parquet(f"{path}/terms")
+        self.terms.sparkSession.createDataFrame([(self.log_odds,)], "log_odds double").write.parquet(f"{path}/odds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpamFilter:
+        return cls(spark.read.parquet(f"{path}/terms"), spark.read.parquet(f"{path}/odds").first()[0])
+
+    def score(self, messages: DataFrame) -> DataFrame:
+        """Add ``spam_probability`` and ``predicted``; a message without known terms gets the training share of spam."""
+        rows = messages.withColumn("_row", F.monotonically_increasing_id())
+        known = term_counts(rows, "_row", word_terms("v2"), english_stop_words()).join(self.terms, "term")
+        sums = known.groupBy("_row").agg(F.sum(F.col("n") * F.col("weight")).alias("_sum"))
+        odds = F.coalesce("_sum", F.lit(0.0)) + F.lit(self.log_odds)
+        return (rows.join(sums, "_row", "left").withColumn("spam_probability", 1 / (1 + F.exp(-odds))).drop("_row", "_sum")
+                .withColumn("predicted", F.when(F.col("spam_probability") > 0.5, "spam").otherwise("ham")))
+
+
+def score_message_stream(messages: DataFrame, filter_path: str, sink: str, checkpoint: str) -> StreamRun:
+    """Score a stream of messages with a saved filter, each message once, also over restarts."""
+    spam_filter = SpamFilter.load(messages.sparkSession, filter_path)
+    return stream_batches(messages, spam_filter.score, sink, checkpoint)
+
+
 def spam_cross_validation(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
     """Accuracy on each of ``folds`` label-stratified folds of the training messages, each
     scored by a filter fitted on the other folds (vocabulary from those folds only).

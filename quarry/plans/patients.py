@@ -20,10 +20,12 @@ from quarry.operators.classification import classification_report, confusion_lon
     gaussian_nb_score, logistic_descent, random_fourier_features, logistic_irls, logit_summary_rows, probability
 from quarry.operators.cleaning import impute_group_mode
 from quarry.operators.distributions import pair_density, qq_points
-from quarry.operators.features import apply_scaler, fit_scaler, stable_hash, stratified_folds
+from quarry.operators.features import apply_scaler, fit_minmax, fit_scaler, minmax_scale, random_split, stable_hash, \
+    stratified_folds
 from quarry.operators.linalg import components_frame, gram_summary, leading_eigen, singular_values
 from quarry.operators.profile import crosstab, group_shares
 from quarry.operators.relational import bucketize
+from quarry.operators.shared_passes import descend_by_link, kernel_svm_grid, sigmoid_link, tanh_link
 from quarry.operators.stats import covariance_pairs, normality_k2, shapiro_wilk, t_tests
 from quarry.session import read_table, scratch_path
 from quarry.sources.files import write_delimited
@@ -31,6 +33,7 @@ from quarry.sources.files import write_delimited
 MEASURES = ["sbp", "tobacco", "ldl", "adiposity", "typea", "obesity", "alcohol", "age"]
 MODEL_FEATURES = ["sbp", "tobacco", "ldl", "adiposity", "famhist", "typea", "obesity", "alcohol", "age"]
 SEED = 42
+FOLDS = 5
 
 
 def _patients(spark: SparkSession, root: str) -> DataFrame:
@@ -196,29 +199,28 @@ def patient_rbf_svm(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame
                       F.lit(sv).cast("bigint").alias("n_support"))
 
 
-def patient_rbf_svm_grid(spark: SparkSession, root: str, cs=(0.1, 1.0, 10.0), gamma_scales=(0.5, 1.0, 2.0),
-                         folds: int = 3) -> DataFrame:
-    """Grid search over C and gamma scored by mean fold accuracy on the training rows; the
-    best setting is refitted on all training rows and scored on the hold-out rows."""
-    train, test = _standardised_split(spark, root)
-    train = stratified_folds(train, "patient_id", "chd", folds, SEED).cache()
-    base_gamma = 1.0 / len(MODEL_FEATURES)
-    results = []
-    for c in cs:
-        for gs in gamma_scales:
-            accs = []
-            for f in range(1, folds + 1):
-                w, b, model, _ = _fit_svm(train.where(F.col("fold") != f), c, base_gamma * gs)
-                va = _rff_frame(train.where(F.col("fold") == f), w, b).withColumn("features", array_to_vector("_phi"))
-                accs.append(model.transform(va).agg(F.avg((F.col("prediction") == F.col("chd")).cast("double"))).first()[0])
-            results.append((c, base_gamma * gs, float(np.mean(accs))))
-    best = max(results, key=lambda r: r[2])
-    w, b, model, _ = _fit_svm(train, best[0], best[1])
-    te = _rff_frame(test, w, b).withColumn("features", array_to_vector("_phi"))
-    test_acc = model.transform(te).agg(F.avg((F.col("prediction") == F.col("chd")).cast("double"))).first()[0]
-    return spark.createDataFrame([(c, g, a, (c, g) == (best[0], best[1]), test_acc if (c, g) == (best[0], best[1]) else None)
-                                  for c, g, a in results],
-                                 "c double, gamma double, cv_accuracy double, is_best boolean, test_accuracy double")
+GRID_C = (0.1, 1.0, 10.0, 100.0)
+GRID_GAMMA = (1.0, 0.1, 0.01, 0.001)
+
+
+def patient_rbf_svm_grid(spark: SparkSession, root: str, folds: int = FOLDS) -> DataFrame:
+    """Fold accuracy of the kernel classifier for every C and gamma, and hold-out accuracy of the best setting.
+
+    Features are scaled to [0, 1] by the training rows; ties go to the smaller C, then the larger gamma.
+    """
+    split = random_split(model_rows(spark, root), "patient_id", 0.2, SEED, exact=True)
+    train = split.where(~F.col("is_test"))
+    ends = fit_minmax(train, MODEL_FEATURES).first()
+    scaled = split.select("patient_id", "chd", "is_test", *[
+        F.coalesce(minmax_scale(c, F.lit(ends[f"{c}_min"]), F.lit(ends[f"{c}_max"])), F.lit(0.0)).alias(c) for c in MODEL_FEATURES]).persist()
+    train, test = scaled.where(~F.col("is_test")), scaled.where("is_test")
+    folded = stratified_folds(train, "patient_id", "chd", folds, SEED)
+    accuracy, score = kernel_svm_grid(folded, MODEL_FEATURES, "chd", "fold", GRID_C, GRID_GAMMA, folds, SEED)
+    best = max(accuracy, key=lambda s: (accuracy[s], -s[0], s[1]))
+    sizes = train.count(), test.count()
+    rows = [(*s, a, s == best, *sizes, score(test, *s) if s == best else None) for s, a in accuracy.items()]
+    return spark.createDataFrame(rows, "c double, gamma double, cv_accuracy double, best boolean, train_rows long, test_rows long, "
+                                       "test_accuracy double")
 
 
 def _fit_mlp(train: DataFrame, max_iter: int = 300):
@@ -359,6 +361,14 @@ def heart_logistic_descent_weights(spark: SparkSession, root: str, lr: float = 0
                                  "term string, weight double, train_accuracy double")
 
 
+def heart_link_comparison(spark: SparkSession, root: str, rate: float = 0.01, updates: int = 1000) -> DataFrame:
+    """Cost and accuracy that gradient descent reaches with the sigmoid and with the tanh link."""
+    rows = descent_rows(spark, root).fillna(0.0, DESCENT_FEATURES)
+    links = {"sigmoid": sigmoid_link, "tanh": tanh_link}
+    results = descend_by_link(rows, DESCENT_FEATURES, "chd", list(links.values()), rate, updates)
+    return spark.createDataFrame([(link, *r) for link, r in zip(links, results)], "link string, cost double, accuracy double")
+
+
 def _risk_frames(spark: SparkSession, root: str):
     p = _patients(spark, root).withColumn("famhist", famhist_flag())
     labelled = p.where(F.col("chd").isNotNull())

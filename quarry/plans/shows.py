@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.cleaning import impute_mean
-from quarry.operators.features import label_encode, stable_hash
-from quarry.operators.neighbors import blocked_top_k
+from quarry.operators.features import fit_scaler, label_encode, stable_hash
+from quarry.operators.neighbors import blocked_top_k, set_overlaps
 from quarry.operators.ordering import take_rows, top_k
 from quarry.operators.profile import distinct_counts, group_aggregate, profile_schema
 from quarry.operators.regression import moments, ols
@@ -349,6 +349,128 @@ WHERE user_id IN (SELECT user_id FROM a GROUP BY user_id HAVING count(*) > 100)
 """
 
 
+def similar_shows(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every show, the ``k`` others whose audiences overlap most with its own (shared over joint members)."""
+    seen = _scores(spark, root).select("user_id", "show_id").distinct()
+    sizes = seen.groupBy("show_id").agg(F.count(F.lit(1)).alias("size"))
+    common = set_overlaps(seen, "user_id", "show_id")
+    both = common.select(F.inline(F.array(F.struct(F.col("a").alias("show_id"), F.col("b").alias("similar_id"), "n_common"),
+                                          F.struct(F.col("b").alias("show_id"), F.col("a").alias("similar_id"), "n_common"))))
+    sized = (both.join(sizes, "show_id").join(sizes.select(F.col("show_id").alias("similar_id"), F.col("size").alias("other")), "similar_id")
+             .withColumn("similarity", F.col("n_common") / (F.col("size") + F.col("other") - F.col("n_common"))))
+    best = top_k(sized, [F.desc("similarity"), F.asc("similar_id")], k, by=["show_id"])
+    names = _shows(spark, root).select(F.col("show_id").alias("similar_id"), "name")
+    return best.join(names, "similar_id", "left").select("show_id", "rank", "similar_id", "name", "n_common", "similarity")
+
+
+SIMILAR_SHOWS_SQL = """
+WITH p AS (SELECT DISTINCT user_id, show_id FROM scores), z AS (SELECT show_id, count(*) AS n FROM p GROUP BY show_id),
+c AS (SELECT a.show_id, b.show_id AS similar_id, count(*) AS n_common FROM p a JOIN p b ON a.user_id = b.user_id AND a.show_id <> b.show_id
+      GROUP BY ALL),
+s AS (SELECT c.*, n_common / (x.n + y.n - n_common) AS similarity FROM c JOIN z x ON x.show_id = c.show_id JOIN z y ON y.show_id = similar_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY similarity DESC, similar_id) AS rank FROM s)
+SELECT r.show_id, CAST(rank AS INTEGER) AS rank, similar_id, name, n_common, similarity
+FROM r LEFT JOIN shows ON shows.show_id = similar_id WHERE rank <= 10
+"""
+
+TRAINING_RATIOS = {
+    "total_entries": "watching + completed + on_hold + dropped + plan_to_watch",
+    "completion_rate": "completed / (watching + completed + on_hold + dropped + plan_to_watch + 1)",
+    "watch_intensity": "episodes_watched / (days_watched + 1)",
+}
+TRAINING_MEASURES = [*ACTIVITY, "total_entries", "popularity", "favorites", "members", "completion_rate", "watch_intensity"]
+
+
+@dataclass
+class TrainingEncoders:
+    """What turns new rating rows into the features of earlier ones: id numbers, fill values and scales."""
+
+    users: DataFrame
+    shows: DataFrame
+    fills: dict
+    scales: dict
+
+    def save(self, path: str) -> None:
+        self.users.write.parquet(f"{path}/users")
+        self.shows.write.parquet(f"{path}/shows")
+        rows = [(kind, name, *values) for kind, table in (("fill", self.fills), ("scale", self.scales)) for name, values in table.items()]
+        self.users.sparkSession.createDataFrame(rows, "kind string, name string, mean double, sd double").write.parquet(f"{path}/measures")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrainingEncoders:
+        rows = spark.read.parquet(f"{path}/measures").collect()
+        tables = [{r.name: (r["mean"], r.sd) for r in rows if r.kind == kind} for kind in ("fill", "scale")]
+        return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/shows"), *tables)
+
+
+def _rating_measures(rows: DataFrame, fills: dict, genres: int) -> DataFrame:
+    """Rows with gaps filled, ratios added and one column per genre position."""
+    filled = rows.withColumns({c: F.coalesce(c, F.lit(mean)) for c, (mean, _) in fills.items()})
+    return filled.withColumns({c: F.expr(e) for c, e in TRAINING_RATIOS.items()} | {f"genre_{g}": F.get("counts", F.lit(g)) for g in range(genres)})
+
+
+def rating_training_table(spark: SparkSession, root: str, show_rows: int = POPULAR_SHOW_ROWS,
+                          member_rows: int = ACTIVE_MEMBER_ROWS) -> DataFrame:
+    """Filtered ratings with standardised member, show and genre features and dense ids.
+
+    The id numbers, fill values and scales are saved and loaded again before they are applied, as
+    for rows that come later.
+    """
+    plain = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c)
+    counts = genre_top_counts(spark, root).groupBy("show_id", "genre").agg(F.max("n").alias("n"))
+    tags = genre_tags(_shows(spark, root)).groupBy("genre").agg(F.count(F.lit(1)).alias("total"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("total")).alias("order"), "genre", F.col("n").cast("double").alias("n"))))
+    genres = counts.join(tags, "genre").groupBy("show_id").agg(F.transform(ordered, lambda g: g["n"]).alias("counts"))
+    members = _members(spark, root).select("user_id", *map(plain, ACTIVITY))
+    shows = _shows(spark, root).select("show_id", *map(plain, SHOW_FEATURES)).join(genres, "show_id", "left")
+    rows = enrich_join(filtered_scores(spark, root, show_rows, member_rows).where(is_rating()).select("user_id", "show_id", "rating"),
+                       [(members, "user_id"), (shows, "show_id")]).persist()
+    sizes = rows.agg(F.coalesce(F.max(F.size("counts")), F.lit(0))).first()[0]
+
+    def parameters(df: DataFrame, columns: list[str]) -> dict:
+        return {r.column_name: (r["mean"], r.sd) for r in fit_scaler(df, columns, ddof=0).collect()}
+
+    raw = [*ACTIVITY, *SHOW_FEATURES]
+    scaled = [*raw, *TRAINING_RATIOS, *[f"genre_{g}" for g in range(sizes)]]
+    fills = parameters(rows, raw)
+    path = scratch_path(spark, "encoders")
+    TrainingEncoders(label_encode(rows, "user_id", by_frequency=False, name="user_index").select("user_id", "user_index"),
+                     label_encode(rows, "show_id", by_frequency=False, name="show_index").select("show_id", "show_index"),
+                     fills, parameters(_rating_measures(rows, fills, sizes), scaled)).save(path)
+    encoders = TrainingEncoders.load(spark, path)
+
+    def scale(name: str):
+        mean, sd = encoders.scales[name]
+        return (F.col(name) - F.lit(mean)) / F.lit(sd) if sd else F.lit(0.0)
+
+    coded = enrich_join(_rating_measures(rows, encoders.fills, sizes), [(encoders.users, "user_id"), (encoders.shows, "show_id")])
+    return coded.select("user_id", "show_id", "user_index", "show_index", "rating",
+                        *[scale(c).alias(c) for c in TRAINING_MEASURES],
+                        F.array(*[scale(f"genre_{g}") for g in range(sizes)]).cast("array<double>").alias("genre_counts"))
+
+
+def _training_sql() -> str:
+    raw = [*ACTIVITY, *SHOW_FEATURES]
+    z = lambda c: f"coalesce(({c} - avg({c}) OVER ()) / nullif(stddev_pop({c}) OVER (), 0), 0.0)"
+    return f"""
+WITH f AS ({SHOW_SCORE_FILTER_SQL}),
+g AS (SELECT show_id, list(CAST(n AS DOUBLE) ORDER BY total DESC, genre) AS counts
+      FROM ({GENRE_TOP_COUNTS_SQL}) JOIN (SELECT trim(g) AS genre, count(*) AS total FROM (SELECT unnest(string_split(genres, ',')) AS g FROM shows)
+                                          GROUP BY ALL) USING (genre) GROUP BY show_id),
+j AS (SELECT f.user_id, f.show_id, f.rating, g.counts, {", ".join(f"CAST(m.{c} AS DOUBLE) AS {c}" for c in ACTIVITY)},
+             {", ".join(f"CAST(s.{c} AS DOUBLE) AS {c}" for c in SHOW_FEATURES)}
+      FROM f JOIN members m USING (user_id) JOIN shows s USING (show_id) LEFT JOIN g USING (show_id) WHERE f.rating BETWEEN 1 AND 10),
+n AS (SELECT * REPLACE ({", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in raw)}) FROM j),
+r AS (SELECT *, {", ".join(f"{e} AS {c}" for c, e in TRAINING_RATIOS.items())} FROM n)
+SELECT user_id, show_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_index, dense_rank() OVER (ORDER BY show_id) - 1 AS show_index, rating,
+       {", ".join(f"{z(c)} AS {c}" for c in TRAINING_MEASURES)}, [{", ".join(z(f"counts[{k}]") for k in range(1, 16))}] AS genre_counts
+FROM r
+"""
+
+
+RATING_TRAINING_TABLE_SQL = _training_sql()
+
+
 # ---------------------------------------------------------------------------------------------
 # Rating model: a linear term on side features plus a matrix-factorisation term on residuals.
 

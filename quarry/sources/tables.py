@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
@@ -73,6 +73,38 @@ def load_typed_table(spark: SparkSession, df: DataFrame, spec: TableSpec,
     return location, violations
 
 
+def merge_rows(batch: DataFrame, path: str, part: Column) -> int:
+    """Add to the Parquet table at ``path`` the rows of ``batch`` that it does not hold; return their number.
+
+    Rows are equal if all columns are, nulls included. ``part`` is a column expression of date or
+    text that divides the table, so that only the parts that the batch falls into are read. As the
+    merge only adds missing rows, it can be repeated at will, also after a run that broke off.
+    """
+    spark = batch.sparkSession
+    rows = batch.distinct().withColumn("part", F.coalesce(part.cast("string"), F.lit("none"))).persist()
+    columns = batch.columns
+    if path_exists(spark, path):
+        touched = [r.part for r in rows.select("part").distinct().collect()]
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col("part").isin(touched)).alias("held")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in ["part", *columns]]
+        new = rows.alias("new").join(held, same, "left_anti")
+    else:
+        new = rows
+    # Written aside first: the table must not change while it is read.
+    staged = scratch_path(spark, "merges")
+    new.write.parquet(staged)
+    added = spark.read.schema(rows.schema).parquet(staged)
+    added.write.mode("append").partitionBy("part").parquet(path)
+    rows.unpersist()
+    return added.count()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, partitions: int = 8,
               properties: Mapping[str, str] | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ same writers work with a processing-time trigger for a long-running stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,14 @@ def _batch_folder(sink: str, batch_id: int) -> str:
     return f"{sink.rstrip('/')}/batch_id={batch_id}"
 
 
+def stream_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> StreamRun:
+    """Write what ``transform`` makes of each micro-batch as ``sink/batch_id=N``, replaced when batch N is replayed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        transform(batch).write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+
+    return StreamRun(sink, checkpoint, _run(stream, write, checkpoint))
+
+
 def stream_batch_counts(numbers: DataFrame, sink: str, checkpoint: str) -> StreamRun:
     """Frequency of each value within each micro-batch (not cumulative), written as
     ``sink/batch_id=N`` and replaced when batch N is replayed."""
