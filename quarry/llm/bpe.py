@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import PieceEncoder, read_definition, special_tokens
+from quarry.llm.words import WordSplitter, word_splitter
 from quarry.session import read_table
 
 _NEVER = 1 << 62
@@ -126,9 +127,9 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceEncoder:
+def _encoder(definition: str, split: WordSplitter) -> PieceEncoder:
     table = BytePairEncoder(definition)
-    return PieceEncoder(table.encode_words, table.specials, limit=150_000)
+    return PieceEncoder(table.encode_words, table.specials, split, limit=1_200_000)
 
 
 @lru_cache(maxsize=2)
@@ -140,19 +141,32 @@ def _byte_strings(definition: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+def _ids(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    parts = [encoder.encode(t.as_py()) for t in texts]
+    ends = np.cumsum([0, *map(len, parts)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+
+
+def _texts(strings: list[bytes], arrays: pa.ListArray) -> pa.Array:
+    out = []
+    for row in arrays:
+        values = row.values
+        known = values.drop_null().to_numpy(zero_copy_only=False) if values is not None else np.empty(0, int)
+        known = known[(known >= 0) & (known < len(strings))]
+        out.append(b"".join(map(strings.__getitem__, known.tolist())).decode("utf-8", "replace"))
+    return pa.array(out, pa.string())
+
+
 def encode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     """Token ids (array<int>) of a text column, without special tokens around them.
 
     Null and empty texts give an empty array. A special token written out in a text gets its id.
     """
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
+    definition, split = map(spark.sparkContext.broadcast, (read_definition(tokenizer_file), word_splitter()))
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition.value)
-        parts = [encoder.encode(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, parts)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        return _ids(_encoder(definition.value, split.value), texts)
 
     return ids(text)
 
@@ -167,19 +181,30 @@ def decode(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(arrays: pa.Array) -> pa.Array:
-        strings = _byte_strings(definition.value)
-        out = []
-        for row in arrays:
-            values = row.values
-            known = values.drop_null().to_numpy(zero_copy_only=False) if values is not None else np.empty(0, int)
-            known = known[(known >= 0) & (known < len(strings))]
-            out.append(b"".join(map(strings.__getitem__, known.tolist())).decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+        return _texts(_byte_strings(definition.value), arrays)
 
     # Directly on top of encode(), Spark would run encode() once for the ids and again for the texts.
     return texts(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def encode_and_decode(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """The ids of ``encode`` and the text that ``decode`` gives for them, as a struct (ids, decoded).
+
+    Both come from one Python worker, where two steps would keep two of them in memory.
+    """
+    definition, split = map(spark.sparkContext.broadcast, (read_definition(tokenizer_file), word_splitter()))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        parts = []
+        for at in range(0, max(len(texts), 1), 500):
+            ids = _ids(_encoder(definition.value, split.value), texts.slice(at, 500))
+            parts.append(pa.StructArray.from_arrays([ids, _texts(_byte_strings(definition.value), ids)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    return both(text)
+
+
 def default_tokenizer_file() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -192,8 +217,6 @@ def document_token_digests(spark: SparkSession, root: str, tokenizer_file: str |
     a null text counts as empty.
     """
     path = tokenizer_file or default_tokenizer_file()
-    coded = read_table(spark, root, "documents").select("doc_id", encode(spark, F.col("text"), path).alias("ids"))
-    decoded = decode(spark, F.col("ids"), path)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    coded = read_table(spark, root, "documents").select("doc_id", encode_and_decode(spark, F.col("text"), path).alias("c"))
+    return coded.select("doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("c.ids", ","), 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256"))

@@ -13,12 +13,8 @@ from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 from struct import pack
 
-import regex
+from quarry.llm.words import WordSplitter
 
-#: How byte-level BPE vocabularies of this family split a text.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_SPLIT = regex.compile(SPLIT_PATTERN)
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
@@ -48,40 +44,41 @@ def read_definition(path: str) -> str:
 class Recent:
     """Remembers what ``compute`` gave for the keys asked for lately.
 
-    When ``limit`` keys are held they become the old ones; old keys that are asked for again are
-    kept, and the others go at the next change. Frequent words thus stay, and rare ones make room.
+    When the keys held have ``limit`` characters they become the old ones; old keys that are asked
+    for again are kept, and the others go at the next change. Frequent words thus stay, and rare and
+    long ones make room.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], limit: int):
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._held = compute, limit, 0
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
 
     def __call__(self, keys: list[str]) -> list[bytes]:
-        if len(self._new) > self._limit:
-            self._old, self._new = self._new, {}
+        if self._held > self._limit:
+            self._old, self._new, self._held = self._new, {}, 0
         known, old = self._new, self._old
-        found = list(map(known.get, keys))
-        if None in found:
-            unknown = []
-            for key in {k for k, v in zip(keys, found) if v is None}:
-                if key in old:
-                    known[key] = old[key]
-                else:
-                    unknown.append(key)
-            known.update(zip(unknown, self._compute(unknown)))
-            found = list(map(known.__getitem__, keys))
-        return found
+        try:
+            return list(map(known.__getitem__, keys))
+        except KeyError:
+            unknown = set(keys).difference(known)
+        self._held += sum(map(len, unknown))
+        kept = unknown.intersection(old)
+        known.update(zip(kept, map(old.__getitem__, kept)))
+        new = list(unknown - kept)
+        known.update(zip(new, self._compute(new)))
+        return list(map(known.__getitem__, keys))
 
 
 class PieceEncoder:
     """Encodes texts with ``encode_words``, a function from the parts of a text to their ids.
 
-    Some ``limit`` pieces and as many words are remembered, which changes the speed and never the ids.
+    Pieces of some ``limit`` characters and as many words are remembered, which changes the speed and never the ids.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-                 specials: dict[str, int], limit: int = 300_000):
+                 specials: dict[str, int], split: WordSplitter, limit: int = 2_400_000):
+        self._split = split
         self._encode_words = encode_words
         self._specials = {k: pack("<I", v) for k, v in specials.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") \
@@ -99,15 +96,15 @@ class PieceEncoder:
 
     def _plain(self, text: str) -> bytes:
         if _SPACE_AFTER_SPACE.search(text):
-            return b"".join(self._words(_SPLIT.findall(text)))
+            return b"".join(self._words(self._split(text)))
         first, *pieces = text.split(" ")
-        return b"".join(self._words(_SPLIT.findall(first)) + self._after_space(pieces))
+        return b"".join(self._words(self._split(first)) + self._after_space(pieces))
 
     def _new_words(self, words: list[str]) -> list[bytes]:
         return [pack("<%dI" % len(ids), *ids) for ids in self._encode_words(words)]
 
     def _new_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that follow a space."""
-        split = [[" " + p] if p.isascii() and p.isalpha() else _SPLIT.findall(" " + p) for p in pieces]
+        split = [[" " + p] if p.isascii() and p.isalpha() else self._split(" " + p) for p in pieces]
         ids = iter(self._words([w for words in split for w in words]))
         return [b"".join(islice(ids, len(words))) for words in split]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import default_tokenizer_file
 from quarry.llm.pieces import PieceEncoder, read_definition, special_tokens
+from quarry.llm.words import WordSplitter, word_splitter
 from quarry.session import read_table, scratch_path
 
 #: Sequences in one record batch of a file.
@@ -31,14 +32,14 @@ BATCH_ROWS = 64
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceEncoder:
+def _encoder(definition: str, split: WordSplitter) -> PieceEncoder:
     # A task has one core, on which the tokenizer's own threads would wait for each other.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     return PieceEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                        special_tokens(json.loads(definition)))
+                        special_tokens(json.loads(definition)), split)
 
 
 class SequenceWriter:
@@ -88,7 +89,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: i
     """
     spark = df.sparkSession
     text = read_definition(tokenizer_file)
-    definition = spark.sparkContext.broadcast(text)
+    definition, split = spark.sparkContext.broadcast(text), spark.sparkContext.broadcast(word_splitter())
     vocab = json.loads(text)["model"]["vocab"]
     largest = max(end_id, *vocab.values(), *special_tokens(json.loads(text)).values())
     id_type = pa.uint16() if largest < 1 << 16 else pa.uint32()
@@ -97,7 +98,7 @@ def write_token_files(df: DataFrame, folder: str, tokenizer_file: str, end_id: i
     local.create_dir(inner)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, out = _encoder(definition.value), TaskContext.get().partitionId(), None
+        encoder, part, out = _encoder(definition.value, split.value), TaskContext.get().partitionId(), None
         name = f"part-{part:05d}-{uuid.uuid4().hex}.arrow"
         for batch in batches:
             starts, counts = [], []

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.bpe import decode, encode
+from quarry.llm.bpe import decode, document_token_digests, encode
 from quarry.llm.pieces import PieceEncoder
-from quarry.llm.token_files import read_token_files, write_token_files
+from quarry.llm.token_files import document_token_positions, read_token_files, write_token_files
+from quarry.llm.words import word_splitter
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -20,7 +23,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     draw = random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "a", "th", "they're", "'s", "12", "é", "ß", "漢字", "🙂", "<|endoftext|>", "!?", "\r\n", " "]
+    parts = [" ", "  ", "\n", "\t", "a", "th", "they're", "'s", "12", "é", "ß", "漢字", "🙂", "<|endoftext|>", "!?", "\U000191b6没", "\r\n", " "]
     made = ["".join(draw.choice(parts) for _ in range(draw.randrange(60))) for _ in range(400)]
     return [*made, None, "", "a" * 20_000, " " * 3_000, "word " * 30_000, "same", "same"]
 
@@ -62,7 +65,8 @@ def test_no_documents(spark, tmp_path):
 
 def test_a_full_memory_changes_no_ids(texts):
     plain = Tokenizer.from_file(FILE)
-    small = PieceEncoder(lambda words: [plain.encode(w, add_special_tokens=False).ids for w in words], {}, limit=3)
+    small = PieceEncoder(lambda words: [plain.encode(w, add_special_tokens=False).ids for w in words], {},
+                         word_splitter(), limit=9)
     for text in filter(None, texts[:200]):
         if "<|endoftext|>" not in text:
             assert np.frombuffer(small.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
@@ -72,3 +76,18 @@ def test_texts_are_encoded_once_for_ids_and_decoding(spark):
     df = spark.createDataFrame([("a b",)], "text string").select(encode(spark, F.col("text"), FILE).alias("ids"))
     plan = df.select("ids", decode(spark, F.col("ids"), FILE))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ids(text") == 1
+
+
+def test_digests_and_positions_of_documents(spark, odd):
+    plain = Tokenizer.from_file(FILE)
+    documents = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    ids = [plain.encode(t, add_special_tokens=False).ids for _, t in documents]
+    wanted = sorted((d, len(i), sha(",".join(map(str, i))), sha(t)) for (d, t), i in zip(documents, ids))
+    assert sorted(map(tuple, document_token_digests(spark, odd).collect())) == wanted
+    at, rows = 0, sorted(document_token_positions(spark, odd).collect(), key=lambda r: r.start)
+    for row in rows:
+        assert row.start == at
+        at += row.n_tokens
+    crc = lambda i: zlib.crc32(np.array([*i, 2], "<u4").tobytes())
+    assert sorted((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows) == sorted((d, len(i) + 1, crc(i)) for (d, _), i in zip(documents, ids))
