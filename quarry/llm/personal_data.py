@@ -48,17 +48,21 @@ DATE = r"^(?:(?:19|20)\d\d([-. ]?)[01]\d\1[0-3]\d|[0-3]?\d([-. ])[0-3]?\d\2(?:19
 FEATURES = ("is_number", "digits", "dots", "spaces", "dashes", "plus", "brackets", "cue")
 
 
-def _positions(text: Column, matches: Column, accept: Column | None = None) -> Column:
-    """(start, stop) of matches listed from left to right. As each match is the leftmost one after
-    the match before it, it lies where its characters first occur from there on."""
-    none = F.expr("named_struct('at', 1, 'found', CAST(array() AS array<struct<start: int, stop: int, value: string>>))")
+def _matches(text: Column, pattern: str) -> Column:
+    """(start, stop, value) of all matches; each lies behind the text between it and the match before."""
+    none = F.expr("named_struct('at', 0, 'found', CAST(array() AS array<struct<start: int, stop: int, value: string>>))")
 
     def step(done: Column, m: Column) -> Column:
-        return once(F.call_function("locate", m, text, done["at"]), lambda p: F.struct(
-            (p + F.length(m)).alias("at"), F.array_append(done["found"], F.struct(
-                (p - 1).alias("start"), (p - 1 + F.length(m)).alias("stop"), m.alias("value"))).alias("found")))
+        return once(done["at"] + F.length(m["between"]), lambda p: F.struct(
+            (p + F.length(m["value"])).alias("at"), F.array_append(done["found"], F.struct(
+                p.alias("start"), (p + F.length(m["value"])).alias("stop"), m["value"].alias("value"))).alias("found")))
+
+    def placed(values: Column) -> Column:
+        between = F.when(F.size(values) > 0, F.split(text, pattern, -1)).otherwise(F.array().cast("array<string>"))
+        pairs = F.zip_with(values, F.slice(between, F.lit(1), F.size(values)), lambda v, t: F.struct(v.alias("value"), t.alias("between")))
+        return F.aggregate(pairs, none, step, lambda done: done["found"])
 
-    return F.aggregate(matches, none, step, lambda done: done["found"])
+    return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _digits(value: Column) -> Column:
@@ -84,10 +88,6 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return _positions(text, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-
-
 def _span(kind: str, rank: int) -> Callable[[Column], Column]:
     return lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                               s["stop"].alias("stop"))

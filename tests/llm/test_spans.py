@@ -86,3 +86,11 @@ def test_other_spellings_of_addresses_and_numbers_are_found(spark):
     got = {r.text for r in redact_documents(spark.createDataFrame(rows, "text string")).collect()}
     assert got == {"write to [LIKELY]. Thanks", "phone number: [LIKELY] today", "see [EMAIL]",
                    *(t for t, in rows if t.startswith(("call", "order", "meet")))}
+
+
+def test_a_number_is_redacted_where_it_stands(spark):
+    """Made-up numbers, one of which also occurs inside a longer word before."""
+    rows = [("call phone 555%04d now" % k,) for k in range(200)] + [("ref A5551234 then call phone 5551234 now",)]
+    got = {r.text for r in redact_documents(spark.createDataFrame(rows, "text string")).collect()}
+    hidden = {t for t in got if t.startswith("ref")}
+    assert len(hidden) == 1 and "A5551234 then call phone [" in hidden.pop()
