@@ -2,7 +2,8 @@
 
 A document is read through windows as long as a benchmark item. A window can only resemble an
 item if they share an n-gram, so windows are laid where the document has an n-gram of some item,
-in line with it. Each window gets a SimHash fingerprint of its words; fingerprints are looked up
+in line with it, and at every start between two such places that are close: where words were put in
+or left out, the best window lies between them. Each window gets a SimHash fingerprint of its words; fingerprints are looked up
 by blocks of bits, of which two within the radius must have one in common. What is found is
 compared exactly, by n-grams weighted with their number of occurrences. All of this is built from
 Spark SQL functions.
@@ -10,7 +11,7 @@ Spark SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.expressions import once
@@ -79,6 +80,11 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     places = texts.select("row", F.posexplode(ngrams(word_hashes(F.col("text")), n)).alias("pos", "gram"))
     windows = places.join(probes, "gram").select(
         "row", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"), "n_words").distinct()
+    # A window that is similar enough has no more words put in or left out than this.
+    before = F.lag("start").over(Window.partitionBy("row", "n_words").orderBy("start"))
+    close = F.col("start") - before <= F.col("n_words") * (1 - similarity)
+    windows = windows.withColumn("first", F.when(close, before + 1).otherwise(F.col("start"))).select(
+        "row", F.explode(F.sequence("first", "start")).alias("start"), "n_words")
     read = (texts.join(windows.withColumnRenamed("row", "of"), F.col("row") == F.col("of"))
             .select("doc_id", "row", "start", "n_words", F.slice(
                 word_hashes(F.col("text")), F.col("start") + 1, F.col("n_words")).alias("words"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -112,3 +113,30 @@ def test_passages_are_found_in_place(spark):
     assert (0, 0) in found and (6, 3) in found and {d for d, _ in found} <= {0, 1, 6}
     assert found[0, 0].start == 30 and found[0, 0].similarity == 1.0
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {0, 1, 2, 3, 4, 5, 6} - {d for d, _ in found}
+
+
+def _resembles(document: list[str], item: list[str]) -> bool:
+    """Whether any window as long as the item shares enough of its n-grams, repeats counted."""
+    runs = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    wanted = runs(item)
+    for start in range(len(document) - 4):
+        grams = runs(document[start:start + len(item)])
+        if (common := (grams & wanted).total()) >= 0.8 * (grams.total() + wanted.total() - common):
+            return True
+    return False
+
+
+def test_passages_with_words_put_in_equal_brute_force(spark):
+    draw = random.Random(11)
+    items = [words(draw, 58) for _ in range(12)]
+    documents = []
+    for item in items:
+        for inserted in range(5):
+            copy = ["first", *item[1:-1], "last"]
+            for _ in range(inserted):
+                copy.insert(len(copy) // 2 if inserted < 3 else draw.randrange(5, len(copy)), "new")
+            documents.append([*words(draw, 20), *copy, *words(draw, 20)])
+    wanted = {(d, i) for d, document in enumerate(documents) for i, item in enumerate(items) if _resembles(document, item)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(documents)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_passages(docs, benchmark).collect()} == wanted and len(wanted) > 24
