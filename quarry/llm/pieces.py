@@ -63,9 +63,12 @@ class Recent:
         except KeyError:
             unknown = set(keys).difference(known)
         self._held += sum(map(len, unknown))
-        kept = unknown.intersection(old)
-        known.update(zip(kept, map(old.__getitem__, kept)))
-        new = list(unknown - kept)
+        new = []
+        for key in unknown:
+            if key in old:
+                known[key] = old[key]
+            else:
+                new.append(key)
         known.update(zip(new, self._compute(new)))
         return list(map(known.__getitem__, keys))
 
