@@ -39,7 +39,7 @@ def _encoder(definition: str, split: WordSplitter) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_str(definition)
     return PieceEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                        special_tokens(json.loads(definition)), split)
+                        special_tokens(json.loads(definition)), split, limit=4_000_000)
 
 
 class SequenceWriter:
