@@ -18,6 +18,7 @@ from quarry.operators.features import one_hot_long, polynomial_terms, random_spl
 from quarry.operators.profile import null_counts, value_counts
 from quarry.operators.regression import (gradient_descent_history, lasso, linear_prediction, moments, ols,
                                          standardized_gram)
+from quarry.operators.relational import derive_features, drop_missing, patch_values, recode, select_columns
 from quarry.operators.stats import correlation_pairs
 from quarry.session import read_table, scratch_path
 from quarry.sources.files import read_delimited, write_delimited
@@ -28,6 +29,9 @@ MILEAGE_FACTORS = {"km/kg": 1.4}
 NUMERIC = ["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"]
 PRICE_FEATURES = ["car_age", "engine_cc", "power_bhp"]
 SPLIT_SEED = 42
+# Electric cars have no fuel mileage of their own; this is their equivalent in km per litre.
+ELECTRIC_KMPL = 67.2
+OWNER_RANKS = {"First": 1, "Second": 2, "Third": 3, "Fourth & Above": 4}
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +67,29 @@ FROM car_listings
 """
 
 
+def car_sale_features(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers only, for price models: one row per sold car, its categories as codes.
+
+    Categories outside the known ones have a null code.
+    """
+    sold = drop_missing(parse_listings(_listings(spark, root)), ["price"])
+    known = patch_values(sold, "mileage_kmpl", [(F.col("fuel_type") == "Electric", ELECTRIC_KMPL)])
+    coded = recode(known, "transmission", {"Automatic": 1, "Manual": 0}, unmatched="null", out="automatic")
+    coded = recode(coded, "owner_type", OWNER_RANKS, unmatched="null", out="owner_rank")
+    coded = derive_features(coded, {"diesel": F.col("fuel_type").eqNullSafe("Diesel").cast("int")})
+    return select_columns(coded, ["listing_id", "car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp",
+                                  "seats", "automatic", "owner_rank", "diesel", "price"])
+
+
+CAR_SALE_FEATURES_SQL = f"""
+SELECT listing_id, car_age, kilometers_driven, CASE WHEN fuel_type = 'Electric' THEN 67.2 ELSE mileage_kmpl END AS mileage_kmpl,
+       engine_cc, power_bhp, seats, CASE transmission WHEN 'Automatic' THEN 1 WHEN 'Manual' THEN 0 END AS automatic,
+       CASE owner_type WHEN 'First' THEN 1 WHEN 'Second' THEN 2 WHEN 'Third' THEN 3 WHEN 'Fourth & Above' THEN 4 END AS owner_rank,
+       CASE WHEN fuel_type = 'Diesel' THEN 1 ELSE 0 END AS diesel, price
+FROM ({CAR_UNIT_PARSING_SQL}) WHERE price IS NOT NULL AND NOT isnan(price)
+"""
+
+
 def _masked_sql() -> str:
     cols = ["car_age", "kilometers_driven", "mileage_kmpl", "engine_cc", "power_bhp", "seats", "price"]
     fences = ", ".join(f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in cols)
