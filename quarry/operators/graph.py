@@ -13,8 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import broadcast_if_small
 from quarry.session import ensure_rdd_checkpoint_dir
 
+#: Links of one person that are joined together; those of a hub are dealt into several blocks.
+HUB_LINKS = 5_000
+
 
 def edges_from_sentences(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse "A and B are REL since YEAR" lines into undirected relationship edges.
@@ -42,16 +46,26 @@ def two_hop(edges: DataFrame, carry: str | None = "year") -> DataFrame:
     """Distinct ``(person, candidate, carry)`` reachable by exactly two edges p->b->c, c != p,
     where ``carry`` comes from the second edge. Direct neighbours are not removed.
 
-    Both sides are first reduced to the distinct columns the join needs. The join is an
-    equi-join on the middle vertex; a hub's partition is split by adaptive skew handling
-    rather than landing in one task.
+    Both sides are first reduced to the distinct columns the join needs. A person with many links is
+    small on both sides but has the square of that in pairs, which no splitting by size notices. Its
+    links are therefore dealt into blocks, and every pair of blocks is joined on its own.
     """
     first = edges.select(F.col("src").alias("person"), F.col("dst").alias("_mid")).distinct()
     cols = [F.col("src").alias("_mid"), F.col("dst").alias("candidate")]
     if carry:
         cols.append(F.col(carry))
     second = edges.select(*cols).distinct()
-    out = first.join(second, on="_mid").where(F.col("person") != F.col("candidate"))
+    # One row per hub, of which there is at most one for each HUB_LINKS links.
+    hubs = broadcast_if_small(second.groupBy("_mid").count().where(F.col("count") > HUB_LINKS)
+                              .select("_mid", F.ceil(F.col("count") / HUB_LINKS).cast("int").alias("_n")))
+
+    def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        n = F.coalesce("_n", F.lit(1))
+        return (side.join(hubs, "_mid", "left").withColumn(own, F.pmod(F.xxhash64(key), n))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))).drop("_n"))
+
+    out = (dealt(first, "person", "_i", "_j").join(dealt(second, "candidate", "_j", "_i"), on=["_mid", "_i", "_j"])
+           .where(F.col("person") != F.col("candidate")))
     keep = ["person", "candidate"] + ([carry] if carry else [])
     return out.select(*keep).distinct()
 

@@ -6,8 +6,8 @@ import random
 from collections import defaultdict
 
 from oracle import compare
-from quarry.operators import neighbors
-from quarry.operators.graph import connected_groups
+from quarry.operators import graph, neighbors
+from quarry.operators.graph import connected_groups, two_hop
 from quarry.operators.neighbors import set_overlaps
 from quarry.plans import friends, shows
 
@@ -60,3 +60,12 @@ def test_training_table_with_more_shows_and_members(spark, sf001):
     sql = shows.RATING_TRAINING_TABLE_SQL.replace("> 500", "> 40").replace("> 100)", "> 20)")
     table = shows.rating_training_table(spark, sf001, show_rows=40, member_rows=20)
     assert table.count() > 1000 and compare(table, sql, sf001) == []
+
+
+def test_friends_of_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_LINKS", 10)
+    links = {("hub", f"p{k}", 2000 + k % 3) for k in range(95)} | {("p1", "p2", 1999), ("p2", "p3", 1998)}
+    links |= {(b, a, year) for a, b, year in links}
+    wanted = {(a, d, year) for a, b, _ in links for c, d, year in links if b == c and a != d}
+    got = [tuple(r) for r in two_hop(spark.createDataFrame(list(links), "src string, dst string, year int")).collect()]
+    assert set(got) == wanted and len(got) == len(wanted)
