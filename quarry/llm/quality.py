@@ -164,7 +164,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text alone. Null and empty texts are scored like any other. Without usable labels every score
     is 0.5. Repeated documents stay, each with its score; columns of these names are replaced.
     """
-    known = docs.withColumn("_stats", statistics("text")).persist()  # needed to fit and to score
+    # Statistics are taken twice, to fit and to score: keeping them would mean keeping every text.
+    known = docs.withColumn("_stats", statistics("text"))
     marks = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label")).where(~held_out(F.col("_id")))
     model = fit_quality(known.select("doc_id", "_stats").join(marks, F.col("doc_id") == F.col("_id")), "_stats", "_label")
     score = model.score(F.col("_stats")) if model else F.lit(0.5)
