@@ -1,19 +1,20 @@
 """Find phrases whose words stand together far more often than chance would have it.
 
-A phrase can only be frequent if the phrases inside it are. So each pass over the texts looks for
-the frequent phrases of one length, which lie in a double-array trie that every task gets, and
-counts what they grow into by one word. Numpy moves the trie states of all text positions of a
-batch forward at once, word by word. A trie that would get too large is split into several, each
-with a pass of its own, whose counts add up.
+Most phrases of a text are rare, and only the frequent ones matter. A first pass over the texts
+therefore counts hashed phrases in a table of fixed size, which can count too much but never too
+little. The second pass puts the phrases that may be frequent by that table into a double-array
+trie for each portion of the texts, and Spark adds up the counts of the tries' nodes.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 
 from quarry.session import ensure_rdd_checkpoint_dir, read_table
 
-#: Characters of the texts whose states move through a trie together.
+#: Characters of the texts whose phrases are put into a trie together.
 TEXT_CHARACTERS = 8_000_000
-#: Phrases in one broadcast trie, which takes about 100 bytes for each.
+#: Different first words of the phrases in one trie.
 TRIE_PHRASES = 1_000_000
+#: Binary logarithms of the fewest and most places of a table of hashed phrases, and of those sent together.
+FEWEST_BITS, MOST_BITS, PART_BITS = 16, 26, 16
+#: Nodes with more children look for their place in the trie one by one.
+FEW_CHILDREN = 8
 
 # Upper case to lower case, and every mark that ends a piece of text to a full stop.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else ord(".") if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -63,13 +68,20 @@ class DoubleArrayTrie:
         self.parent[0] = -2  # the root, which is no child of any node
         self.ends = np.zeros(len(paths), np.int64)
         for column in paths.T:
-            edges = np.unique(self.ends * symbols + column)
-            nodes, starts, sizes = np.unique(edges // symbols, return_index=True, return_counts=True)
-            for k in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
-                self._settle(nodes[k], edges[starts[k]:starts[k] + sizes[k]] % symbols)
-            only = sizes == 1
-            self._settle_single(nodes[only], edges[starts[only]] % symbols)
-            self.ends = self.base[self.ends] + column
+            self.ends = self.grow(self.ends, column)
+
+    def grow(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Give nodes without children all of theirs, one for each different symbol, and return the child of each."""
+        edges = np.unique(nodes * self._symbols + symbols)
+        parents, starts, sizes = np.unique(edges // self._symbols, return_index=True, return_counts=True)
+        edges %= self._symbols
+        for k in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > FEW_CHILDREN)]:
+            self._settle(parents[k], edges[starts[k]:starts[k] + sizes[k]])
+        few = (sizes > 1) & (sizes <= FEW_CHILDREN)
+        self._settle_few(parents[few], sizes[few], edges[np.repeat(few, sizes)])
+        only = sizes == 1
+        self._settle_single(parents[only], edges[starts[only]])
+        return self.base[nodes] + symbols
 
     def _reserve(self, slots: int) -> None:
         if (more := slots - len(self.base)) > 0:
@@ -86,16 +98,33 @@ class DoubleArrayTrie:
             if at == self._full_to and not len(free):
                 self._full_to += width
             bases = free[free >= children[0]] - children[0]
-            fits = (self.parent[bases[:, None] + children] == -1).all(axis=1)
-            if fits.any():
-                self.base[node] = bases[fits.argmax()]
-                self.parent[self.base[node] + children] = node
-                return
+            for base in bases[(self.parent[bases[:, None] + children[:16]] == -1).all(axis=1)]:
+                if (self.parent[base + children] == -1).all():
+                    self.base[node] = base
+                    self.parent[base + children] = node
+                    self._full_to = max(self._full_to, at - 4096)  # what lies far behind is all but full
+                    return
             at += width
 
+    def _settle_few(self, nodes: np.ndarray, sizes: np.ndarray, symbols: np.ndarray) -> None:
+        """Nodes with few children draw places together until each has one where all its children's slots are free."""
+        draw = np.random.default_rng(len(nodes))
+        while len(nodes):
+            self._reserve(np.count_nonzero(self.parent != -1) + 4 * len(symbols) + 2 * self._symbols)
+            bases = draw.integers(1, len(self.base) - self._symbols, len(nodes))
+            slots, owners = np.repeat(bases, sizes) + symbols, np.repeat(nodes, sizes)
+            free = self.parent[slots] == -1
+            self.parent[slots[free]] = owners[free]
+            won = free & (self.parent[slots] == owners)
+            settled = np.logical_and.reduceat(won, np.cumsum(sizes) - sizes)
+            self.base[nodes[settled]] = bases[settled]
+            left = np.repeat(~settled, sizes)
+            self.parent[slots[left & won]] = -1
+            nodes, sizes, symbols = nodes[~settled], sizes[~settled], symbols[left]
+
     def _settle_single(self, nodes: np.ndarray, symbols: np.ndarray) -> None:
         """Nodes with one child take whatever slots are free, as any symbol fits any slot from ``symbols`` on."""
-        self._reserve(len(self.base) + len(nodes) + 2 * self._symbols)
+        self._reserve(np.count_nonzero(self.parent != -1) + len(nodes) + 2 * self._symbols)
         slots = (self._symbols + np.flatnonzero(self.parent[self._symbols:] == -1))[:len(nodes)]
         self.base[nodes] = slots - symbols
         self.parent[slots] = nodes
@@ -107,67 +136,95 @@ class DoubleArrayTrie:
         return np.where((symbols >= 0) & (self.parent[children] == nodes), children, -1)
 
 
-class KnownPhrases:
-    """Frequent phrases of ``length`` words with their groups, and what texts make of them with one more word."""
+class _Words:
+    """The words of some texts as numbers in one row, 0 between pieces, with their groups and hashes."""
 
-    def __init__(self, groups: list[str], phrases: list[str], length: int, complete: bool):
-        self.length, self.complete = length, complete
-        numbers: dict = defaultdict(count().__next__)
-        paths = np.array([[numbers[g, None], *(numbers[w] for w in p.encode().split(b" "))]
-                          for g, p in zip(groups, phrases)], np.int64).reshape(len(groups), length + 1)
-        self._numbers = dict(numbers)
-        self._trie = DoubleArrayTrie(paths, len(numbers))
-        self._phrase_at = np.zeros(len(self._trie.base), np.int32)
-        self._phrase_at[self._trie.ends] = np.arange(len(groups))
-        self._groups, self._phrases = pa.array(groups, pa.string()), pa.array(phrases, pa.string())
+    def __init__(self, groups: list[str], texts: list[str | None], longest: int):
+        numbers = defaultdict(count(1).__next__, {_BORDER: 0})
+        of_group: dict = defaultdict(count().__next__)
+        codes, lengths = [], []
+        for text in texts:
+            words = words_of(text)
+            codes += np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)), np.zeros(longest + 1, np.int32)
+            lengths.append(len(words) + longest + 1)
+        self.words = np.concatenate(codes)
+        self.group = np.repeat(np.array([of_group[g] for g in groups], np.int32), lengths)
+        self.names, self.groups = list(numbers), list(of_group)
 
-    def grown(self, groups: list[str], texts: list[str | None]) -> pa.RecordBatch:
-        """(grp, phrase, n): occurrences of each known phrase together with the word that follows it.
+    def phrases(self, longest: int, bits: int, often: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where the phrases of one word, of two and so on begin, and their places in a table of hashed phrases.
 
-        If the known phrases are complete, the phrase from the second word on must be known as well.
+        With ``often``, a table of bits per length, only those that have their bit set, as have all phrases in them.
         """
-        local = defaultdict(count(1).__next__, {_BORDER: 0})
-        codes, roots = [], []
-        for group, text in zip(groups, texts):
-            words = words_of(text)
-            codes.append(np.fromiter(map(local.__getitem__, words), np.int32, len(words)))
-            codes.append(np.zeros(self.length + 1, np.int32))
-            roots.append(self._numbers.get((group, None), -1))
-        lengths = [len(a) + len(b) for a, b in zip(codes[::2], codes[1::2])]
-        words = np.concatenate(codes)
-        symbols = np.array([self._numbers.get(w, -1) for w in local])[words]
-        at = np.arange(len(words))
-        nodes = self._trie.advance(np.zeros(len(words), np.int64), np.repeat(np.array(roots, np.int64), lengths))
-        for step in range(self.length):
-            alive = nodes >= 0
-            at, nodes = at[alive], nodes[alive]
-            nodes = self._trie.advance(nodes, symbols[at + step])
-        at, nodes = at[nodes >= 0], nodes[nodes >= 0]
-        follows = words[at + self.length] != 0
-        if self.complete:
-            known = np.zeros(len(words) + 1, bool)
-            known[at] = True
-            follows &= known[at + 1]
-        pairs, n = np.unique(nodes[follows] * len(local) + words[at[follows] + self.length], return_counts=True)
-        phrase = pa.array(self._phrase_at[pairs // len(local)])
-        last = pa.array(list(local), pa.binary()).cast(pa.string()).take(pa.array(pairs % len(local)))
-        return pa.RecordBatch.from_arrays(
-            [self._groups.take(phrase), pc.binary_join_element_wise(self._phrases.take(phrase), last, " "), pa.array(n)],
-            ["grp", "phrase", "n"])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(grp, phrase, n) for single words, and per group with a null phrase for all of them."""
-    for groups, texts in _portions(batches):
-        words: dict[str, Counter] = defaultdict(Counter)
-        for group, text in zip(groups, texts):
-            words[group].update(words_of(text))
-        for group, counts in words.items():
-            counts.pop(_BORDER, None)
-            phrases = pa.array([None, *counts], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([group] * len(phrases), pa.string()), phrases, pa.array([counts.total(), *counts.values()], pa.int64())],
-                ["grp", "phrase", "n"])
+        hashes, of_group = (pd.util.hash_array(np.array(x, object), categorize=False) for x in (self.names, self.groups))
+        at, inner = np.flatnonzero(self.words), np.ones(len(self.words) + 1, bool)
+        mixed = hashes[self.words[at]] + of_group[self.group[at]] * np.uint64(0xD6E8FEB86659FD93)
+        for length in range(1, longest + 1):
+            places = (((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.uint32)
+            if often is not None:
+                kept = (often[length - 1][places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool) & inner[at + 1]
+                at, mixed, places = at[kept], mixed[kept], places[kept]
+                inner = np.zeros(len(self.words) + 1, bool)
+                inner[at] = True
+            yield at, places
+            following = self.words[at + length]
+            goes_on = following != 0
+            at, mixed = at[goes_on], mixed[goes_on] * np.uint64(0xBF58476D1CE4E5B9) + hashes[following[goes_on]]
+
+
+def _often_hashed(texts: DataFrame, min_count: int, longest: int, bits: int) -> np.ndarray:
+    """A table of bits per phrase length: set where phrases of that hash occur ``min_count`` times, all together."""
+    kind, size = np.min_scalar_type(min_count), 1 << PART_BITS
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((longest, 1 << bits), kind)
+        for portion in _portions(batches):
+            for counts, (_, places) in zip(seen, _Words(*portion, longest).phrases(longest, bits)):
+                places, n = np.unique(places, return_counts=True)
+                counts[places] = np.minimum(counts[places] + n, min_count)
+        for part, counts in enumerate(seen.reshape(-1, size)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(counts, 1)])], ["part", "counts"])
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for batch in batches:
+            for counts in batch["counts"]:
+                total += np.frombuffer(zlib.decompress(counts.as_py()), kind)
+            part = batch["part"][:1]
+        yield pa.RecordBatch.from_arrays([part, pa.array([np.packbits(total >= min_count).tobytes()])], ["part", "often"])
+
+    found = texts.mapInArrow(tally, "part long, counts binary").groupBy("part").applyInArrow(often, "part long, often binary").toArrow()
+    table = np.zeros((longest << bits - PART_BITS, size // 8), np.uint8)
+    for part, flags in zip(found["part"].to_pylist(), found["often"].to_pylist()):
+        table[part] = np.frombuffer(flags, np.uint8)
+    return table.reshape(longest, -1)
+
+
+def _counted(texts: _Words, found: list[np.ndarray], trie_phrases: int) -> Iterator[pa.RecordBatch]:
+    """(grp, phrase, length, n) for the phrases that begin at the ``found`` places, and with a null phrase for all words."""
+    names, groups = pa.array(texts.names, pa.binary()).cast(pa.string()), pa.array(texts.groups, pa.string())
+
+    def rows(group, phrase, length: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([group, phrase, pa.array(np.full(len(n), length, np.int32)), pa.array(n)],
+                                          ["grp", "phrase", "length", "n"])
+
+    yield rows(groups, pa.nulls(len(groups), pa.string()), 0, np.bincount(texts.group[texts.words != 0], minlength=len(groups)))
+    used = np.unique(texts.words[found[0]])  # a trie is the smaller, the fewer different symbols it has
+    words, names = np.searchsorted(used, texts.words), names.take(pa.array(used))
+    tries = -(-len(names) // trie_phrases)
+    for k in range(tries):
+        trie = DoubleArrayTrie(np.zeros((0, 0), np.int64), len(names) + len(groups))
+        nodes = np.zeros(len(words), np.int64)
+        for length, at in enumerate(found, 1):
+            at = at[words[at] % tries == k]
+            if length == 1:
+                nodes[at] = trie.grow(nodes[at], len(names) + texts.group[at])
+            nodes[at] = trie.grow(nodes[at], words[at + length - 1])
+            _, first, n = np.unique(nodes[at], return_index=True, return_counts=True)
+            first = at[first]
+            phrase = pc.binary_join_element_wise(*[names.take(pa.array(words[first + j])) for j in range(length)], " ")
+            yield rows(groups.take(pa.array(texts.group[first])), phrase, length, n)
 
 
 def frequent_phrases(df: DataFrame, min_count: int, longest: int = 5, group_col: str = "lang", text_col: str = "text",
@@ -179,37 +236,19 @@ def frequent_phrases(df: DataFrame, min_count: int, longest: int = 5, group_col:
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     texts = df.select(F.coalesce(group_col, F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
-    schema = "grp string, phrase string, n long"
-
-    def often(counted: DataFrame, length: int) -> DataFrame:
-        return (counted.groupBy("grp", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | F.isnull("phrase"))
-                .select("grp", "phrase", F.when(F.isnull("phrase"), 0).otherwise(length).alias("length"), "n").checkpoint())
-
-    found = [often(texts.mapInArrow(_count_words, schema), 1)]
-    for length in range(1, longest):
-        known = found[-1].where("phrase IS NOT NULL")
-        tries = -(-known.count() // trie_phrases)
-        if not tries:
-            break
-        counted = []
-        for k in range(tries):
-            rows = known.where(F.pmod(F.xxhash64("phrase"), F.lit(tries)) == k).select("grp", "phrase").toArrow()
-            phrases = df.sparkSession.sparkContext.broadcast(
-                KnownPhrases(rows["grp"].to_pylist(), rows["phrase"].to_pylist(), length, complete=tries == 1))
-
-            def grow(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-                for groups, texts in _portions(batches):
-                    yield phrases.value.grown(groups, texts)
-
-            counted.append(texts.mapInArrow(grow, schema))
-        every = counted[0]
-        for more in counted[1:]:
-            every = every.union(more)
-        found.append(often(every, length + 1))
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    # A place of the table gets a quarter of min_count words on average, if a word takes six characters.
+    places = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * 4 // (6 * min_count)
+    bits = min(max(places.bit_length(), FEWEST_BITS), MOST_BITS)
+    often = df.sparkSession.sparkContext.broadcast(_often_hashed(texts, min_count, longest, bits))
+
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
+            words = _Words(*portion, longest)
+            yield from _counted(words, [at for at, _ in words.phrases(longest, bits, often.value)], trie_phrases)
+
+    return (texts.mapInArrow(count_phrases, "grp string, phrase string, length int, n long")
+            .groupBy("grp", "phrase", "length").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= min_count) | F.isnull("phrase")).checkpoint())
 
 
 def collocations(phrases: DataFrame, share_percent: int = 100) -> DataFrame:

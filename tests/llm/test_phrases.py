@@ -70,3 +70,19 @@ def test_trie_holds_its_paths_only():
         nodes = np.where(nodes >= 0, trie.advance(np.maximum(nodes, 0), column), -1)
     assert [n >= 0 for n in nodes] == [tuple(p) in known for p in tried]
     assert len(set(trie.ends)) == len(paths)
+
+
+def test_more_phrases_need_no_more_passes(spark, rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        reads.add(1)
+        yield from batches
+
+    texts = spark.createDataFrame(rows, "lang string, text string").coalesce(1).mapInArrow(read, "lang string, text string")
+    passes = []
+    for trie_phrases in (10 ** 6, 3):
+        before = reads.value
+        frequent_phrases(texts, 20, trie_phrases=trie_phrases).count()
+        passes.append(reads.value - before)
+    assert passes[0] == passes[1] <= 3
