@@ -13,12 +13,15 @@ from pyspark.sql import types as T
 
 from quarry.operators.profile import severity_counts
 from quarry.session import read_table, scratch_path
-from quarry.streaming.lines import file_line_stream, latest_batch, rounded_numbers, stream_batch_counts, \
+from quarry.streaming.lines import file_line_stream, latest_counts, rounded_numbers, stream_batch_counts, \
     stream_batch_sums, stream_window_counts
 
 # Severity levels that count, exactly as written at the start of a log line.
 LEVELS = ["INFO", "DEBUG", "WARN", "ERROR", "CRITICAL"]
 
+#: Bytes of feed files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 256 * 2 ** 20
+
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("arrived_at", T.TimestampNTZType()),
@@ -42,11 +45,11 @@ GROUP BY 1
 """
 
 
-def feed_stream(spark: SparkSession, root: str, channel: str, files_per_batch: int | None = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, root: str, channel: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed table, one file or a folder of part files, read as a stream; one channel."""
     # A pattern matches either; a plain path would have to be a folder.
     table = f"{root.rstrip('/')}/feed_lines.parque[t]"
-    stream = file_line_stream(spark, table, FEED_SCHEMA, "*.parquet", files_per_batch)
+    stream = file_line_stream(spark, table, FEED_SCHEMA, "*.parquet", files_per_batch, batch_bytes=BATCH_BYTES)
     return stream.where(F.col("channel") == channel)
 
 
@@ -84,8 +87,9 @@ def product_window_counts(spark: SparkSession, root: str, run_dir: str | None =
     """Lines per product word in one-minute tumbling windows of arrival time, newest first."""
     base = run_dir or scratch_path(spark, "streams/product_windows")
     products = feed_stream(spark, root, "products").select("arrived_at", F.col("value").alias("product"))
-    run = stream_window_counts(products, "product", "arrived_at", "1 minute", f"{base}/out", f"{base}/checkpoint")
-    return (latest_batch(spark, run.sink)
+    run = stream_window_counts(products, "product", "arrived_at", "1 minute", f"{base}/out", f"{base}/checkpoint",
+                               changes=True)
+    return (latest_counts(spark, run.sink, "product")
             .select("window_start", "window_end", "product", F.col("n").cast("bigint").alias("n"))
             .orderBy(F.col("window_start").desc(), "product"))
 

@@ -21,12 +21,15 @@ NUMBER_SEPARATORS = "[ ,]"
 
 
 def file_line_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*",
-                     files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+                     files_per_batch: int | None = None, fmt: str = "parquet", batch_bytes: int | None = None) -> DataFrame:
     """A stream of the files in ``folder`` whose names match ``file_glob``; new files that
-    appear later are picked up by a running query. ``files_per_batch`` bounds a batch."""
+    appear later are picked up by a running query. ``files_per_batch`` or ``batch_bytes``
+    bounds a batch; the latter keeps many small files from becoming many batches."""
     reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.load(folder)
 
 
@@ -101,12 +104,14 @@ def stream_batch_sums(numbers: DataFrame, sink: str, checkpoint: str) -> StreamR
 
 
 def stream_window_counts(stream: DataFrame, key: str, time: str, width: str, sink: str,
-                         checkpoint: str, watermark: str | None = None) -> StreamRun:
+                         checkpoint: str, watermark: str | None = None, changes: bool = False) -> StreamRun:
     """Counts per key in tumbling windows of ``width`` on ``time``.
 
     Without ``watermark`` the aggregate runs in complete mode: every window is kept (its
     state, one row per window and key, lives in the checkpoint) and each batch writes the full
-    current result under its batch id, so the newest batch folder is the answer.
+    current result under its batch id, so the newest batch folder is the answer. With
+    ``changes`` every window is kept as well, but each batch writes only the windows it changed
+    and :func:`latest_counts` assembles the answer, so that a long feed costs no more per batch.
 
     With ``watermark`` (for example ``"30 minutes"``) the state is bounded: windows older than
     the latest event time minus the watermark are closed and dropped from state, lines arriving
@@ -123,7 +128,7 @@ def stream_window_counts(stream: DataFrame, key: str, time: str, width: str, sin
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
 
-    mode = "update" if watermark else "complete"
+    mode = "update" if watermark or changes else "complete"
     return StreamRun(sink, checkpoint, _run(counts, write, checkpoint, output_mode=mode))
 
 

@@ -106,3 +106,13 @@ def test_feed_of_part_files_equals_one_file(spark, sf001, tmp_path):
 
     read_table(spark, sf001, "feed_lines").repartition(3).write.parquet(f"{tmp_path}/feed_lines.parquet")
     assert feeds.number_stream_total(spark, str(tmp_path)).collect() == feeds.number_stream_total(spark, sf001).collect()
+
+
+def test_many_small_feed_files_make_few_batches(spark, sf001, tmp_path):
+    from quarry.plans import feeds
+    from quarry.session import read_table
+
+    read_table(spark, sf001, "feed_lines").repartition(6).write.parquet(f"{tmp_path}/in/feed_lines.parquet")
+    got = feeds.product_window_counts(spark, f"{tmp_path}/in", run_dir=f"{tmp_path}/run").collect()
+    assert got == feeds.product_window_counts(spark, sf001).collect()
+    assert len(os.listdir(f"{tmp_path}/run/checkpoint/commits")) <= 4  # each with its checksum file
