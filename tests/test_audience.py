@@ -24,6 +24,20 @@ def test_overlaps_with_a_hot_member_and_a_hot_owner(spark, monkeypatch):
     assert got == {(a, b): len(owners[a] & owners[b]) for a in owners for b in owners if a < b and owners[a] & owners[b]}
 
 
+def test_overlaps_leave_a_task_in_parts(spark, monkeypatch):
+    """Few members in common among very many, counted some pairs at a time."""
+    monkeypatch.setattr(neighbors, "OVERLAP_PAIRS", 50)
+    draw = random.Random(6)
+    held = {(o, draw.randrange(30_000) if draw.random() < 0.7 else draw.randrange(9)) for o in range(300) for _ in range(20)}
+    owners, sets = defaultdict(int), defaultdict(list)
+    for o, m in sorted(held):
+        for other in sets[o]:
+            owners[other, m] += 1
+        sets[o].append(m)
+    got = {(r.a, r.b): r.n_common for r in set_overlaps(spark.createDataFrame(list(held), "o int, m int"), "o", "m").collect()}
+    assert got == owners
+
+
 def _groups(edges):
     """(relationship, person): (smallest name, size) by following links one at a time."""
     links = defaultdict(set)
