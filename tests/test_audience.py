@@ -9,7 +9,7 @@ from oracle import compare
 from quarry.operators import graph, neighbors
 from quarry.operators.graph import connected_groups, two_hop
 from quarry.operators.neighbors import set_overlaps
-from quarry.plans import friends, shows
+from quarry.plans import audience, friends, shows
 
 
 def test_overlaps_with_a_hot_member_and_a_hot_owner(spark, monkeypatch):
@@ -83,3 +83,8 @@ def test_friends_of_a_hub(spark, monkeypatch):
     wanted = {(a, d, year) for a, b, _ in links for c, d, year in links if b == c and a != d}
     got = [tuple(r) for r in two_hop(spark.createDataFrame(list(links), "src string, dst string, year int")).collect()]
     assert set(got) == wanted and len(got) == len(wanted)
+
+
+def test_rating_history_moves_the_scores_few_times(spark, sf001):
+    plan = audience.rating_history_features(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") <= 8 and plan.count("Join") == 2
