@@ -227,3 +227,19 @@ def test_shortest_paths_report_the_step_cap(spark):
     full = shortest_paths(edges, 1, max_steps=10)
     assert full.converged
     assert {r["node"]: r["cost"] for r in full.distances.collect()} == {1: 0.0, 2: 1.0, 3: 2.0, 4: 3.0}
+
+
+def test_neighbours_of_many_rows_need_no_more_copies():
+    from quarry.operators.neighbors import _blocks
+    assert _blocks(100, 2048) == 1 and _blocks(30_000, 2048) == 15
+    assert _blocks(1_000_000, 2048) == _blocks(100_000, 2048) == 16
+
+
+def test_neighbours_far_from_the_origin(spark):
+    """Equal and nearly equal vectors whose squares are large beside their distances."""
+    rows = [(i, [1e6 + (i % 7) * 1e-3, 1e6]) for i in range(40)]
+    from quarry.operators.neighbors import knn_join
+    got = {(r.id, r.rank): r.neighbor_id for r in knn_join(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v", 6).collect()}
+    for i, v in rows:
+        near = sorted((math.dist(v, w), j) for j, w in rows if j != i)[:6]
+        assert [got[i, r + 1] for r in range(6)] == [j for _, j in near]
