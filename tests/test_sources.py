@@ -69,3 +69,16 @@ def test_merging_again_adds_nothing(spark, tmp_path):
     assert merge_rows(df, path, month) == 2 and merge_rows(df, path, month) == 0 and merge_rows(df.limit(0), path, month) == 0
     held = spark.read.parquet(path).select(df.columns)
     assert sorted(map(tuple, held.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_images_are_listed_as_by_the_file_reader(spark, tmp_path):
+    from quarry.sources.files import image_manifest
+
+    for name in ("b#1/x.png", "b#1/deep/y y.png", "a/é.png", "a/z.txt", "a/w.PNG", "a/_hidden.png", "_not/v.png", "a/.u.png", "a/k=1.png"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"made up")
+    read = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.png").load(str(tmp_path)))
+    listed = image_manifest(spark, str(tmp_path), ("png",))
+    assert sorted(listed.select("path", "size_bytes").collect()) == sorted(read.select("path", "length").collect())
+    assert {(r.label, r.class_id) for r in listed.collect()} == {("a", 0), ("b#1", 1)}
+    assert "binaryFile" not in listed._jdf.queryExecution().toString() and not listed.inputFiles()
