@@ -30,8 +30,14 @@ def row_blocks(df: DataFrame, columns: Sequence[str]) -> RDD:
     return numbers.coalesce(max(parts, 1)).rdd.mapPartitions(blocks).cache()
 
 
+#: Bytes of the blocks' sums that are sent back as they are; larger ones are added up on the way.
+DIRECT_BYTES = 4_000_000
+
+
 def total(blocks: RDD, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Sum of ``measure`` over all blocks, added up in steps on the way to the driver."""
+    """Sum of ``measure`` over all blocks; only large sums take a further stage that adds them up on the way."""
+    if blocks.getNumPartitions() * int(np.prod(shape)) * 8 <= DIRECT_BYTES:
+        return sum(blocks.mapPartitions(lambda b: [sum(map(measure, b), np.zeros(shape))]).collect(), np.zeros(shape))
     return blocks.map(measure).treeAggregate(np.zeros(shape), lambda a, b: a + b, lambda a, b: a + b)
 
 
@@ -53,12 +59,12 @@ def descend_by_link(df: DataFrame, features: Sequence[str], label: str, links: S
     blocks, k = row_blocks(df, [label, *features]), len(links)
 
     def chances(block: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        x, y = np.hstack([np.ones((len(block), 1)), block[:, 1:]]), block[:, :1]
-        return x, y, np.column_stack([link(z) for link, z in zip(links, (x @ weights).T)])
+        x, y = block[:, 1:], block[:, :1]
+        return x, y, np.column_stack([link(z) for link, z in zip(links, (x @ weights[1:] + weights[0]).T)])
 
     def slopes(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
         x, y, h = chances(block, weights)
-        return x.T @ (h - y)
+        return np.vstack([(h - y).sum(0), x.T @ (h - y)])
 
     def results(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
         _, y, h = chances(block, weights)

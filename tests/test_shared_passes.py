@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from quarry.operators import shared_passes
-from quarry.operators.shared_passes import descend_by_link, kernel_svm_grid, sigmoid_link, tanh_link
+from quarry.operators.shared_passes import descend_by_link, kernel_svm_grid, sigmoid_link, tanh_link, total
 from quarry.plans import patients
 from quarry.plans.messages import SpamFilter
 
@@ -66,3 +66,13 @@ def test_saved_filter_against_counts_by_hand(spark, tmp_path):
     chance = lambda odds: odds / (1 + odds)
     assert abs(got[7, "CASH unseen"] - chance(0.5 * cash)) < 1e-12 and abs(got[7, "lunch"] - chance(0.5 * lunch)) < 1e-12
     assert abs(got[8, None] - 1 / 3) < 1e-12 and abs(got[9, ""] - 1 / 3) < 1e-12
+
+
+def test_small_sums_take_one_stage(spark):
+    blocks = spark.sparkContext.parallelize([np.full((2, 3), float(i)) for i in range(40)], 20)
+    spark.sparkContext.setJobGroup("sums of blocks", "")
+    assert total(blocks, lambda b: b.sum(0), (3,)).tolist() == [1560.0] * 3
+    jobs = spark.sparkContext.statusTracker()
+    stages = [len(jobs.getJobInfo(j).stageIds) for j in jobs.getJobIdsForGroup("sums of blocks")]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages == [1]
