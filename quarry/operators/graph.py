@@ -8,6 +8,7 @@ not the whole history.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from quarry.session import ensure_rdd_checkpoint_dir
 
 #: Links of one person that are joined together; those of a hub are dealt into several blocks.
 HUB_LINKS = 5_000
+#: Pairs of links from which one task removes repeats.
+TASK_PAIRS = 2_000_000
 
 
 def edges_from_sentences(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -48,7 +51,8 @@ def two_hop(edges: DataFrame, carry: str | None = "year") -> DataFrame:
 
     Both sides are first reduced to the distinct columns the join needs. A person with many links is
     small on both sides but has the square of that in pairs, which no splitting by size notices. Its
-    links are therefore dealt into blocks, and every pair of blocks is joined on its own.
+    links are therefore dealt into blocks, and every pair of blocks is joined on its own. Repeats are
+    removed by as many tasks as the number of pairs asks for.
     """
     first = edges.select(F.col("src").alias("person"), F.col("dst").alias("_mid")).distinct()
     cols = [F.col("src").alias("_mid"), F.col("dst").alias("candidate")]
@@ -67,7 +71,10 @@ def two_hop(edges: DataFrame, carry: str | None = "year") -> DataFrame:
     out = (dealt(first, "person", "_i", "_j").join(dealt(second, "candidate", "_j", "_i"), on=["_mid", "_i", "_j"])
            .where(F.col("person") != F.col("candidate")))
     keep = ["person", "candidate"] + ([carry] if carry else [])
-    return out.select(*keep).distinct()
+    ways = first.groupBy("_mid").agg(F.count(F.lit(1)).alias("_in")).join(
+        second.groupBy("_mid").agg(F.count(F.lit(1)).alias("_out")), "_mid")
+    pairs = ways.agg(F.sum(F.col("_in").cast("double") * F.col("_out"))).first()[0] or 0
+    return out.select(*keep).repartition(max(1, math.ceil(pairs / TASK_PAIRS)), *keep).distinct()
 
 
 def connected_groups(edges: DataFrame, by: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_friends_of_a_hub(spark, monkeypatch):
 def test_rating_history_moves_the_scores_few_times(spark, sf001):
     plan = audience.rating_history_features(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Window [") <= 8 and plan.count("Join") == 2
+
+
+def test_friends_of_friends_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_PAIRS", 100)
+    links = [(a, b, 2000) for k in range(30) for a, b in (("hub", f"p{k}"), (f"p{k}", "hub"))]
+    found = two_hop(spark.createDataFrame(links, "src string, dst string, year int"))
+    assert found.count() == 30 * 29 and found.rdd.getNumPartitions() == 10
