@@ -82,3 +82,11 @@ def test_images_are_listed_as_by_the_file_reader(spark, tmp_path):
     assert sorted(listed.select("path", "size_bytes").collect()) == sorted(read.select("path", "length").collect())
     assert {(r.label, r.class_id) for r in listed.collect()} == {("a", 0), ("b#1", 1)}
     assert "binaryFile" not in listed._jdf.queryExecution().toString() and not listed.inputFiles()
+
+
+def test_empty_images_are_listed(spark, tmp_path):
+    from quarry.sources.files import image_manifest
+
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "empty.png").write_bytes(b"")
+    assert [(r.label, r.size_bytes) for r in image_manifest(spark, str(tmp_path), ("png",)).collect()] == [("a", 0)]
