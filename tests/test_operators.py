@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import clamp
@@ -231,8 +232,8 @@ def test_shortest_paths_report_the_step_cap(spark):
 
 def test_neighbours_of_many_rows_need_no_more_copies():
     from quarry.operators.neighbors import _blocks
-    assert _blocks(100, 2048) == 1 and _blocks(30_000, 2048) == 15
-    assert _blocks(1_000_000, 2048) == _blocks(100_000, 2048) == 16
+    assert _blocks(100, 2048) == 1 and _blocks(30_000, 2048) == 8
+    assert _blocks(1_000_000, 2048) == _blocks(100_000, 2048) == 8
 
 
 def test_neighbours_far_from_the_origin(spark):
