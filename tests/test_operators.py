@@ -244,3 +244,19 @@ def test_neighbours_far_from_the_origin(spark):
     for i, v in rows:
         near = sorted((math.dist(v, w), j) for j, w in rows if j != i)[:6]
         assert [got[i, r + 1] for r in range(6)] == [j for _, j in near]
+
+
+def test_cosines_leave_a_large_block_in_portions():
+    from quarry.operators.neighbors import COSINE_PAIRS, _cosines
+    n = 2500
+    vectors = np.random.default_rng(2).normal(size=(n, 2)).astype(np.float32)
+    vectors[7] = 0
+    cell = pa.table({"_grp": [3] * n, "_x": [0] * n, "_y": [0] * n, "_blk": [0] * n, "_k": range(n), "_v": list(vectors)})
+    portions = list(_cosines(iter(cell.to_batches(max_chunksize=1000))))
+    assert len(portions) > 1 and max(p.num_rows for p in portions) <= COSINE_PAIRS
+    got = pa.Table.from_batches(portions)
+    assert got.num_rows == n * (n - 1) // 2 and got["cosine"].null_count == n - 1
+    a, b, cosine = (got[c].to_numpy() for c in ("a", "b", "cosine"))
+    exact = vectors.astype(float) / np.maximum(np.linalg.norm(vectors.astype(float), axis=1), 1e-300)[:, None]
+    known = (a != 7) & (b != 7)
+    assert (a < b).all() and np.allclose(cosine[known], (exact[a] * exact[b]).sum(1)[known], atol=1e-12)
