@@ -81,49 +81,68 @@ def descend_by_link(df: DataFrame, features: Sequence[str], label: str, links: S
     return list(zip(cost.tolist(), right.tolist()))
 
 
+#: Rows whose kernel features are held at a time.
+KERNEL_ROWS = 8192
+
+
 def kernel_svm_grid(df: DataFrame, features: Sequence[str], label: str, fold: str, cs: Sequence[float], gammas: Sequence[float],
-                    folds: int, seed: int, size: int = 100, passes: int = 30) -> tuple[dict, Callable]:
+                    folds: int, seed: int, size: int = 100, passes: int = 60) -> tuple[dict, Callable]:
     """Held-out accuracy of a support-vector classifier for every ``(c, gamma)``, and models fitted on all rows.
 
     The kernel ``exp(-gamma |x - y|^2)`` is approximated by ``size`` random Fourier features, and the
     squared hinge loss is minimised by Newton steps. ``fold`` runs from 1 to ``folds``. All settings
-    and folds take their steps together; a step that makes a model worse is halved. The second
+    and folds take their steps together; a step that makes a model worse is halved. Loss and slope
+    are each model's own. The curvature, which costs most, is summed up once per setting and fold at
+    the model of all rows; a model without one fold takes what the other folds add to it. The second
     result gives the share of right predictions of a setting on other rows.
     """
     draw = np.random.default_rng(seed)
     normal, shift = draw.normal(size=(len(features), size)), draw.uniform(0, 2 * np.pi, size)
     blocks = row_blocks(df, [fold, label, *features])
     d, n_c = size + 1, len(cs)
+    shape = len(gammas), n_c, folds + 1
 
     def mapped(x: np.ndarray, gamma: float) -> np.ndarray:
         return np.hstack([np.sqrt(2 / size) * np.cos(np.sqrt(2 * gamma) * (x @ normal) + shift), np.ones((len(x), 1))])
 
     def sums(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Per model: loss, slope and curvature over the rows outside its fold (fold 0: over all), and right ones inside."""
-        out = np.zeros((len(gammas), n_c, folds + 1, 2 + d + d * d))
-        of, y = block[:, 0], np.where(block[:, 1] == 1, 1.0, -1.0)
-        for g, gamma in enumerate(gammas):
-            x = mapped(block[:, 2:], gamma)
-            for c in range(n_c):
-                for k in range(folds + 1):
-                    z = x @ weights[g, c, k]
-                    gap = np.where(of != k, np.maximum(1 - y * z, 0), 0)
-                    active = x[gap > 0]
-                    out[g, c, k] = np.concatenate([[(gap ** 2).sum(), ((z > 0) == (y > 0))[of == k].sum()],
-                                                   -2 * (gap * y) @ x, 2 * (active.T @ active).ravel()])
+        """Per model: loss and slope over the rows outside its fold (fold 0: over all), right ones inside, and
+        the curvature that the rows of its fold add to the model of all rows."""
+        out = np.zeros((*shape, 2 + d + d * d))
+        block = block[np.argsort(block[:, 0], kind="stable")]
+        for start in range(0, len(block), KERNEL_ROWS):
+            part = block[start:start + KERNEL_ROWS]
+            of, y = part[:, :1], np.where(part[:, 1:2] == 1, 1.0, -1.0)
+            inside = of == np.arange(folds + 1)
+            ends = np.searchsorted(part[:, 0], np.arange(1, folds + 2))
+            for g, gamma in enumerate(gammas):
+                x = mapped(part[:, 2:], gamma)
+                single = x.astype(np.float32)  # exact enough for a curvature, which only steers the steps
+                for c in range(n_c):
+                    z = x @ weights[g, c].T
+                    gap = np.maximum(1 - y * z, 0)
+                    active = gap[:, 0] > 0
+                    gap[inside] = 0
+                    out[g, c, :, 0] += (gap ** 2).sum(0)
+                    out[g, c, :, 1] += (((z > 0) == (y > 0)) & inside).sum(0)
+                    out[g, c, :, 2:2 + d] -= 2 * (gap * y).T @ x
+                    for k in range(1, folds + 1):
+                        rows = single[ends[k - 1]:ends[k]][active[ends[k - 1]:ends[k]]]
+                        out[g, c, k, 2 + d:] += 2 * (rows.T @ rows).ravel()
         return out
 
     flat = np.eye(d)
     flat[-1, -1] = 1e-6  # the intercept is all but free
-    weights = np.zeros((len(gammas), n_c, folds + 1, d))
-    best, best_loss, step, c_of = weights, np.full(weights.shape[:3], np.inf), np.zeros_like(weights), np.array(cs)[None, :, None]
-    right = np.zeros(weights.shape[:3])
+    weights = np.zeros((*shape, d))
+    best, best_loss, step, c_of = weights, np.full(shape, np.inf), np.zeros_like(weights), np.array(cs)[None, :, None]
+    right = np.zeros(shape)
     for _ in range(passes):
-        out = total(blocks, lambda b, w=weights: sums(b, w), (*weights.shape[:3], 2 + d + d * d))
+        out = total(blocks, lambda b, w=weights: sums(b, w), (*shape, 2 + d + d * d))
         loss = 0.5 * (weights @ flat * weights).sum(-1) + c_of * out[..., 0]
         better = loss < best_loss
         slope = weights @ flat + c_of[..., None] * out[..., 2:2 + d]
-        curve = flat + c_of[..., None, None] * out[..., 2 + d:].reshape(*weights.shape[:3], d, d)
+        added = out[..., 2 + d:].reshape(*shape, d, d)
+        curve = flat + c_of[..., None, None] * (added.sum(2, keepdims=True) - added)
         newton = -np.linalg.solve(curve, slope[..., None])[..., 0]
         gained = np.where(np.isinf(best_loss), np.inf, best_loss - loss)
         best, right = np.where(better[..., None], weights, best), np.where(better, out[..., 1], right)
