@@ -107,7 +107,9 @@ class PieceEncoder:
         return [pack("<%dI" % len(ids), *ids) for ids in self._encode_words(words)]
 
     def _new_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of pieces that follow a space."""
-        split = [[" " + p] if p.isascii() and p.isalpha() else self._split(" " + p) for p in pieces]
+        """Ids of pieces that follow a space. Those of one word are remembered as pieces alone, not as words too."""
+        plain = [p.isascii() and p.isalpha() for p in pieces]
+        single = iter(self._new_words([" " + p for p, one in zip(pieces, plain) if one]))
+        split = [[] if one else self._split(" " + p) for p, one in zip(pieces, plain)]
         ids = iter(self._words([w for words in split for w in words]))
-        return [b"".join(islice(ids, len(words))) for words in split]
+        return [next(single) if one else b"".join(islice(ids, len(words))) for words, one in zip(split, plain)]

@@ -91,3 +91,11 @@ def test_digests_and_positions_of_documents(spark, odd):
         at += row.n_tokens
     crc = lambda i: zlib.crc32(np.array([*i, 2], "<u4").tobytes())
     assert sorted((r.doc_id, r.n_tokens, r.ids_crc32) for r in rows) == sorted((d, len(i) + 1, crc(i)) for (d, _), i in zip(documents, ids))
+
+
+def test_single_words_are_remembered_once():
+    encoder = PieceEncoder(lambda words: [list(w.encode()) for w in words], {}, word_splitter())
+    assert encoder.encode("one two, two") == b"".join(bytes([b, 0, 0, 0]) for b in b"one two, two")
+    assert set(encoder._after_space._new) == {"two,", "two"} and set(encoder._words._new) == {"one", " two", ","}
+    encoder.encode("one three")
+    assert "three" in encoder._after_space._new and " three" not in encoder._words._new
