@@ -3,7 +3,8 @@
 Most phrases of a text are rare, and only the frequent ones matter. A first pass over the texts
 therefore counts hashed phrases in a table of fixed size, which can count too much but never too
 little. The second pass puts the phrases that may be frequent by that table into a double-array
-trie for each portion of the texts, and Spark adds up the counts of the tries' nodes.
+trie for each portion of the texts. Each task adds up the counts of its tries' nodes, and Spark those
+of all tasks.
 """
 
 from __future__ import annotations
@@ -24,12 +25,18 @@ from quarry.session import ensure_rdd_checkpoint_dir, read_table
 
 #: Characters of the texts whose phrases are put into a trie together.
 TEXT_CHARACTERS = 8_000_000
+#: Characters of the texts that one task takes at most, where there are more tasks than cores.
+TASK_CHARACTERS = 1_000_000_000
 #: Different first words of the phrases in one trie.
 TRIE_PHRASES = 1_000_000
+#: Different phrases whose counts a task adds up before it passes them on.
+HELD_PHRASES = 1_000_000
 #: Binary logarithms of the fewest and most places of a table of hashed phrases, and of those sent together.
 FEWEST_BITS, MOST_BITS, PART_BITS = 16, 26, 16
 #: Nodes with more children look for their place in the trie one by one.
 FEW_CHILDREN = 8
+#: Places that such a node tries together, and those left when it looks at each of them.
+WINDOW, FEW_PLACES = 32_768, 256
 
 # Upper case to lower case, and every mark that ends a piece of text to a full stop.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else ord(".") if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -63,9 +70,10 @@ class DoubleArrayTrie:
     """
 
     def __init__(self, paths: np.ndarray, symbols: int):
-        self._symbols, self._full_to = symbols, 1
+        self._symbols = symbols
         self.base, self.parent = np.zeros(4 * symbols + 4096, np.int64), np.full(4 * symbols + 4096, -1, np.int64)
         self.parent[0] = -2  # the root, which is no child of any node
+        self._free = self.parent == -1
         self.ends = np.zeros(len(paths), np.int64)
         for column in paths.T:
             self.ends = self.grow(self.ends, column)
@@ -75,8 +83,11 @@ class DoubleArrayTrie:
         edges = np.unique(nodes * self._symbols + symbols)
         parents, starts, sizes = np.unique(edges // self._symbols, return_index=True, return_counts=True)
         edges %= self._symbols
+        at, largest = 1, 0
         for k in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > FEW_CHILDREN)]:
-            self._settle(parents[k], edges[starts[k]:starts[k] + sizes[k]])
+            if 2 * sizes[k] <= largest or not largest:  # half as many children may fit where more did not
+                at, largest = 1, sizes[k]
+            at = self._settle(parents[k], edges[starts[k]:starts[k] + sizes[k]], at)
         few = (sizes > 1) & (sizes <= FEW_CHILDREN)
         self._settle_few(parents[few], sizes[few], edges[np.repeat(few, sizes)])
         only = sizes == 1
@@ -88,23 +99,31 @@ class DoubleArrayTrie:
             more += len(self.base)
             self.base = np.append(self.base, np.zeros(more, np.int64))
             self.parent = np.append(self.parent, np.full(more, -1))
+            self._free = np.append(self._free, np.ones(more, bool))
 
-    def _settle(self, node: int, children: np.ndarray) -> None:
-        """Put the children of one node into the first free slots that lie as far apart as their symbols."""
-        at, width = self._full_to, 256
+    def _take(self, slots: np.ndarray, nodes: np.ndarray | int) -> None:
+        self.parent[slots] = nodes
+        self._free[slots] = False
+
+    def _settle(self, node: int, children: np.ndarray, at: int) -> int:
+        """Put the children of one node into free slots that lie as far apart as their symbols, and return where they were found.
+
+        From ``at`` on, a window of places is tried with one child after another until few places are left.
+        """
         while True:
-            self._reserve(at + width + 2 * self._symbols)
-            free = at + np.flatnonzero(self.parent[at:at + width] == -1)
-            if at == self._full_to and not len(free):
-                self._full_to += width
-            bases = free[free >= children[0]] - children[0]
-            for base in bases[(self.parent[bases[:, None] + children[:16]] == -1).all(axis=1)]:
-                if (self.parent[base + children] == -1).all():
-                    self.base[node] = base
-                    self.parent[base + children] = node
-                    self._full_to = max(self._full_to, at - 4096)  # what lies far behind is all but full
-                    return
-            at += width
+            self._reserve(at + WINDOW + self._symbols)
+            places, tried = np.ones(WINDOW, bool), 0
+            while tried < len(children) and (tried % 16 or np.count_nonzero(places) > FEW_PLACES):
+                places &= self._free[at + children[tried]:at + children[tried] + WINDOW]
+                tried += 1
+            bases = at + np.flatnonzero(places)
+            for start in range(tried, len(children), 256):
+                bases = bases[self._free[bases[:, None] + children[start:start + 256]].all(axis=1)]
+            if len(bases):
+                self.base[node] = bases[0]
+                self._take(bases[0] + children, node)
+                return at
+            at += WINDOW
 
     def _settle_few(self, nodes: np.ndarray, sizes: np.ndarray, symbols: np.ndarray) -> None:
         """Nodes with few children draw places together until each has one where all its children's slots are free."""
@@ -120,6 +139,7 @@ class DoubleArrayTrie:
             self.base[nodes[settled]] = bases[settled]
             left = np.repeat(~settled, sizes)
             self.parent[slots[left & won]] = -1
+            self._free[slots[~left]] = False
             nodes, sizes, symbols = nodes[~settled], sizes[~settled], symbols[left]
 
     def _settle_single(self, nodes: np.ndarray, symbols: np.ndarray) -> None:
@@ -127,7 +147,7 @@ class DoubleArrayTrie:
         self._reserve(np.count_nonzero(self.parent != -1) + len(nodes) + 2 * self._symbols)
         slots = (self._symbols + np.flatnonzero(self.parent[self._symbols:] == -1))[:len(nodes)]
         self.base[nodes] = slots - symbols
-        self.parent[slots] = nodes
+        self._take(slots, nodes)
         self._reserve(int(slots.max(initial=0)) + 2 * self._symbols)
 
     def advance(self, nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -172,6 +192,12 @@ class _Words:
             at, mixed = at[goes_on], mixed[goes_on] * np.uint64(0xBF58476D1CE4E5B9) + hashes[following[goes_on]]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    # Small counts in random order hold no repeats but runs of zeros.
+    packing = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packing.compress(counts) + packing.flush()
+
+
 def _often_hashed(texts: DataFrame, min_count: int, longest: int, bits: int) -> np.ndarray:
     """A table of bits per phrase length: set where phrases of that hash occur ``min_count`` times, all together."""
     kind, size = np.min_scalar_type(min_count), 1 << PART_BITS
@@ -184,7 +210,7 @@ def _often_hashed(texts: DataFrame, min_count: int, longest: int, bits: int) ->
                 counts[places] = np.minimum(counts[places] + n, min_count)
         for part, counts in enumerate(seen.reshape(-1, size)):
             if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(counts, 1)])], ["part", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([_packed(counts)])], ["part", "counts"])
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
@@ -227,8 +253,29 @@ def _counted(texts: _Words, found: list[np.ndarray], trie_phrases: int) -> Itera
             yield rows(groups.take(pa.array(texts.group[first])), phrase, length, n)
 
 
+def _added_up(counted: Iterator[pa.RecordBatch], held_phrases: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``_counted`` with one row for each phrase, as long as there are no more than ``held_phrases``."""
+    held, new, n_held, n_new = [], [], 0, 0
+
+    def total() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held + new).group_by(["grp", "phrase", "length"], use_threads=False).aggregate([("n", "sum")])
+        return table.rename_columns({"n_sum": "n"}).select(["grp", "phrase", "length", "n"]).to_batches(65_536)
+
+    for batch in counted:
+        new.append(batch)
+        n_new += batch.num_rows
+        if n_new > max(n_held, held_phrases // 4):
+            held, new = total(), []
+            n_held, n_new = sum(b.num_rows for b in held), 0
+            if n_held > held_phrases:
+                yield from held
+                held, n_held = [], 0
+    if held or new:
+        yield from total()
+
+
 def frequent_phrases(df: DataFrame, min_count: int, longest: int = 5, group_col: str = "lang", text_col: str = "text",
-                     trie_phrases: int = TRIE_PHRASES) -> DataFrame:
+                     trie_phrases: int = TRIE_PHRASES, held_phrases: int = HELD_PHRASES) -> DataFrame:
     """(grp, phrase, length, n) of all phrases with at least ``min_count`` occurrences in a group's texts.
 
     ``grp`` is ``group_col``, null as ``und``. Letters A to Z count as lower case; phrases do not
@@ -236,15 +283,18 @@ def frequent_phrases(df: DataFrame, min_count: int, longest: int = 5, group_col:
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     texts = df.select(F.coalesce(group_col, F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Every task passes on a count of each frequent phrase, so no more tasks than keep the cores busy. Longer ones need no more memory.
+    texts = texts.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, -(-characters // TASK_CHARACTERS)))
     # A place of the table gets a quarter of min_count words on average, if a word takes six characters.
-    places = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) * 4 // (6 * min_count)
+    places = characters * 4 // (6 * min_count)
     bits = min(max(places.bit_length(), FEWEST_BITS), MOST_BITS)
     often = df.sparkSession.sparkContext.broadcast(_often_hashed(texts, min_count, longest, bits))
 
     def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in _portions(batches):
-            words = _Words(*portion, longest)
-            yield from _counted(words, [at for at, _ in words.phrases(longest, bits, often.value)], trie_phrases)
+        portions = (_Words(*portion, longest) for portion in _portions(batches))
+        yield from _added_up((rows for words in portions for rows in _counted(
+            words, [at for at, _ in words.phrases(longest, bits, often.value)], trie_phrases)), held_phrases)
 
     return (texts.mapInArrow(count_phrases, "grp string, phrase string, length int, n long")
             .groupBy("grp", "phrase", "length").agg(F.sum("n").alias("n"))

@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.llm import phrases
 from quarry.llm.phrases import DoubleArrayTrie, collocations, document_phrases, frequent_phrases
 
 
@@ -86,3 +88,42 @@ def test_more_phrases_need_no_more_passes(spark, rows):
         frequent_phrases(texts, 20, trie_phrases=trie_phrases).count()
         passes.append(reads.value - before)
     assert passes[0] == passes[1] <= 3
+
+
+def test_a_task_counts_each_phrase_once(monkeypatch):
+    monkeypatch.setattr(phrases, "TEXT_CHARACTERS", 100)
+    texts = pa.RecordBatch.from_arrays([pa.array(["en"] * 50), pa.array(["one two three " * 8] * 50)], ["grp", "text"])
+    every = np.full((2, 1 << 13), 255, np.uint8)
+
+    def counted():
+        for portion in phrases._portions(iter([texts])):
+            words = phrases._Words(*portion, 2)
+            yield from phrases._counted(words, [at for at, _ in words.phrases(2, 16, every)], 10 ** 6)
+
+    wanted = {None: 1200, "one": 400, "two": 400, "three": 400, "one two": 400, "two three": 400, "three one": 350}
+    for held in (10 ** 6, 100):
+        rows = [r for b in phrases._added_up(counted(), held) for r in b.to_pylist()]
+        assert len(rows) == len(wanted) and {r["phrase"]: r["n"] for r in rows} == wanted
+    few = [r for b in phrases._added_up(counted(), 3) for r in b.to_pylist()]
+    assert len(few) > len(wanted) and sum(r["n"] for r in few if r["phrase"] == "three one") == 350
+
+
+def test_nodes_of_many_children_lie_close_together():
+    draw = np.random.default_rng(2)
+    paths = np.unique(np.stack([draw.zipf(1.3, 400_000) % 1500, draw.zipf(1.2, 400_000) % 50_000], axis=1), axis=0)
+    trie = DoubleArrayTrie(paths, 50_000)
+    assert len(set(trie.ends)) == len(paths) and (trie.parent[trie.ends] >= 0).all()
+    assert len(trie.base) < 60 * len(paths)
+
+
+def test_more_partitions_pass_on_no_more_counts(spark, monkeypatch):
+    tasks, added_up = spark.sparkContext.accumulator(0), phrases._added_up
+
+    def counted(rows, held):
+        tasks.add(1)
+        return added_up(rows, held)
+
+    monkeypatch.setattr(phrases, "_added_up", counted)
+    texts = spark.createDataFrame([("en", "new york city")] * 120, "lang string, text string").repartition(40)
+    assert {r.phrase: r.n for r in frequent_phrases(texts, 100).collect()}["new york"] == 120
+    assert tasks.value <= spark.sparkContext.defaultParallelism
