@@ -58,10 +58,11 @@ class Recent:
         if self._held > self._limit:
             self._old, self._new, self._held = self._new, {}, 0
         known, old = self._new, self._old
-        try:
-            return list(map(known.__getitem__, keys))
-        except KeyError:
-            unknown = set(keys).difference(known)
+        found = list(map(known.get, keys))
+        if None not in found:
+            return found
+        missing = [i for i, value in enumerate(found) if value is None]
+        unknown = {keys[i] for i in missing}
         self._held += sum(map(len, unknown))
         new = []
         for key in unknown:
@@ -70,19 +71,24 @@ class Recent:
             else:
                 new.append(key)
         known.update(zip(new, self._compute(new)))
-        return list(map(known.__getitem__, keys))
+        for i in missing:
+            found[i] = known[keys[i]]
+        return found
 
 
 class PieceEncoder:
     """Encodes texts with ``encode_words``, a function from the parts of a text to their ids.
 
     Pieces of some ``limit`` characters and as many words are remembered, which changes the speed and never the ids.
+    ``encode_joined`` gives the ids of each of some pieces, from a text where each of them follows a space, or None
+    if it can't tell them apart. It is for encoders that take one long text faster than many short ones.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-                 specials: dict[str, int], split: WordSplitter, limit: int = 2_400_000):
+                 specials: dict[str, int], split: WordSplitter, limit: int = 2_400_000,
+                 encode_joined: Callable[[list[str]], list[bytes] | None] | None = None):
         self._split = split
-        self._encode_words = encode_words
+        self._encode_words, self._encode_joined = encode_words, encode_joined
         self._specials = {k: pack("<I", v) for k, v in specials.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") \
             if specials else None
@@ -108,6 +114,10 @@ class PieceEncoder:
 
     def _new_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that follow a space. Those of one word are remembered as pieces alone, not as words too."""
+        # White space at the end of a piece would belong to the space after it.
+        if self._encode_joined and pieces and not any(p[-1:].isspace() or not p for p in pieces):
+            if (joined := self._encode_joined(pieces)) is not None:
+                return joined
         plain = [p.isascii() and p.isalpha() for p in pieces]
         single = iter(self._new_words([" " + p for p, one in zip(pieces, plain) if one]))
         split = [[] if one else self._split(" " + p) for p, one in zip(pieces, plain)]

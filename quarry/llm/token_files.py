@@ -37,9 +37,24 @@ def _encoder(definition: str, split: WordSplitter) -> PieceEncoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
+    vocab = parsed["model"]["vocab"]
+    specials = special_tokens(parsed)
+    spaced = np.zeros(max([*vocab.values(), *specials.values()]) + 1, bool)
+    spaced[[i for t, i in vocab.items() if t.startswith("Ġ")]] = True
+
+    def joined(pieces: list[str]) -> list[bytes] | None:
+        """Pieces hold no spaces, so each begins with the only one of its tokens that starts with a space."""
+        text = " " + " ".join(pieces)
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        starts = (4 * np.flatnonzero(spaced[ids])).tolist()
+        if len(starts) != len(pieces) or starts[0]:
+            return None
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
+
     return PieceEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)],
-                        special_tokens(json.loads(definition)), split, limit=4_000_000)
+                        specials, split, limit=4_000_000, encode_joined=joined)
 
 
 class SequenceWriter:

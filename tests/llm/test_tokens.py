@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.bpe import decode, document_token_digests, encode
-from quarry.llm.pieces import PieceEncoder
-from quarry.llm.token_files import document_token_positions, read_token_files, write_token_files
+from quarry.llm.pieces import PieceEncoder, read_definition
+from quarry.llm.token_files import _encoder, document_token_positions, read_token_files, write_token_files
 from quarry.llm.words import word_splitter
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -99,3 +99,17 @@ def test_single_words_are_remembered_once():
     assert set(encoder._after_space._new) == {"two,", "two"} and set(encoder._words._new) == {"one", " two", ","}
     encoder.encode("one three")
     assert "three" in encoder._after_space._new and " three" not in encoder._words._new
+
+
+def test_new_pieces_are_encoded_together(texts):
+    plain, calls = Tokenizer.from_file(FILE), []
+    encoder = _encoder(read_definition(FILE), word_splitter())
+    encode_words, encoder._encode_words = encoder._encode_words, lambda words: calls.append(words) or encode_words(words)
+    try:
+        for text in [*filter(None, texts), "x a\nb c\n", "x \u3000a b", "x a\x1c b\x1f", "x \nqq rr"]:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        calls.clear()
+        encoder.encode("newfirst, newsecond, new-third; newfourth.")
+        assert sum(calls, []) == ["newfirst", ","]
+    finally:
+        encoder._encode_words = encode_words
