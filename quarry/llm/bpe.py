@@ -55,8 +55,6 @@ class BytePairEncoder:
             if token not in self._parts:
                 self._parts[token] = vocab[left], vocab[right]
                 self._rank[token] = rank
-        self._last_edge = {t: self._edge(t, 1) for t in self.token_bytes}
-        self._first_edge = {t: self._edge(t, 0) for t in self.token_bytes}
         self._fits: dict[tuple[int, int], bool] = {}
         self._automaton = ahocorasick.Automaton()
         for token, raw in self.token_bytes.items():
@@ -81,8 +79,9 @@ class BytePairEncoder:
         a lower rank, and over the one to its right also with the same rank, as equal pairs
         merge from left to right.
         """
-        for a, a_until in self._last_edge[left]:
-            for b, b_until in self._first_edge[right]:
+        first = self._edge(right, 0)  # the edges of all tokens would take more memory than the rest of the encoder
+        for a, a_until in self._edge(left, 1):
+            for b, b_until in first:
                 rank = self._merge.get((a, b))
                 if rank is not None and rank < a_until and rank <= b_until and (a, b) != besides:
                     return False
@@ -142,9 +141,11 @@ def _byte_strings(definition: str) -> list[bytes]:
 
 
 def _ids(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
-    parts = [encoder.encode(t.as_py()) for t in texts]
-    ends = np.cumsum([0, *map(len, parts)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+    ids, ends = bytearray(), [0]
+    for text in texts:
+        ids += encoder.encode(text.as_py())
+        ends.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, "<i4")))
 
 
 def _texts(strings: list[bytes], arrays: pa.ListArray) -> pa.Array:
