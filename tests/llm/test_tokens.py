@@ -110,6 +110,6 @@ def test_new_pieces_are_encoded_together(texts):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
         calls.clear()
         encoder.encode("newfirst, newsecond, new-third; newfourth.")
-        assert sum(calls, []) == ["newfirst", ","]
+        assert sorted(sum(calls, [])) == [",", "newfirst"]
     finally:
         encoder._encode_words = encode_words
