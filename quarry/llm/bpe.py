@@ -44,7 +44,7 @@ class BytePairEncoder:
         self.specials = special_tokens(parsed)
         alphabet = byte_alphabet()
         vocab = parsed["model"]["vocab"]
-        self.token_bytes = {i: bytes(alphabet[c] for c in t) for t, i in vocab.items()}
+        token_bytes = {i: bytes(alphabet[c] for c in t) for t, i in vocab.items()}
         self._merge: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
         self._rank: dict[int, int] = {}
@@ -57,7 +57,7 @@ class BytePairEncoder:
                 self._rank[token] = rank
         self._fits: dict[tuple[int, int], bool] = {}
         self._automaton = ahocorasick.Automaton()
-        for token, raw in self.token_bytes.items():
+        for token, raw in token_bytes.items():
             if self._reachable(token):
                 self._automaton.add_word(raw.decode("latin-1"), (token, len(raw)))
         self._automaton.make_automaton()
@@ -109,7 +109,7 @@ class BytePairEncoder:
             if size <= end:
                 pair = (last[end + 1 - size], token)
                 if (ok := fits.get(pair)) is None:
-                    if len(fits) > 200_000:
+                    if len(fits) > 100_000:
                         fits.clear()
                     ok = fits[pair] = self._stays_apart(*pair)
                 if not ok:
@@ -125,7 +125,7 @@ class BytePairEncoder:
         return list(map(self.encode_word, words))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)  # an encoder with its words takes about 100 MB of a worker
 def _encoder(definition: str, split: WordSplitter) -> PieceEncoder:
     table = BytePairEncoder(definition)
     return PieceEncoder(table.encode_words, table.specials, split, limit=1_200_000)

@@ -79,7 +79,8 @@ class Recent:
 class PieceEncoder:
     """Encodes texts with ``encode_words``, a function from the parts of a text to their ids.
 
-    Pieces of some ``limit`` characters and as many words are remembered, which changes the speed and never the ids.
+    Pieces of some ``limit`` characters are remembered, which changes the speed and never the ids, and words of a
+    quarter of it, as most of them are asked for only with new pieces.
     ``encode_joined`` gives the ids of each of some pieces, from a text where each of them follows a space, or None
     if it can't tell them apart. It is for encoders that take one long text faster than many short ones.
     """
@@ -92,7 +93,7 @@ class PieceEncoder:
         self._specials = {k: pack("<I", v) for k, v in specials.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(specials, key=len, reverse=True))) + ")") \
             if specials else None
-        self._words = Recent(self._new_words, limit)
+        self._words = Recent(self._new_words, limit // 4)
         self._after_space = Recent(self._new_pieces, limit)
 
     def encode(self, text: str | None) -> bytes:

@@ -47,6 +47,13 @@ class WordSplitter:
         self._unusual = frozenset(c for c in everything if c not in alike and (c in named or c.isalnum())
                                   and not c.isascii())
 
+    def __eq__(self, other: object) -> bool:
+        """Each job gets a copy of its own; as copies are equal, workers go on with the encoder they have."""
+        return isinstance(other, WordSplitter) and (self._exact, self._unusual) == (other._exact, other._unusual)
+
+    def __hash__(self) -> int:
+        return hash(self._exact.pattern)
+
     def __call__(self, text: str) -> list[str]:
         fast = text.isascii() or self._unusual.isdisjoint(text)
         return (_FAST if fast else self._exact).findall(text)

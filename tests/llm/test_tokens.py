@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import zlib
 
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quarry.llm import bpe, token_files
 from quarry.llm.bpe import decode, document_token_digests, encode
 from quarry.llm.pieces import PieceEncoder, read_definition
 from quarry.llm.token_files import _encoder, document_token_positions, read_token_files, write_token_files
@@ -113,3 +115,10 @@ def test_new_pieces_are_encoded_together(texts):
         assert sorted(sum(calls, [])) == [",", "newfirst"]
     finally:
         encoder._encode_words = encode_words
+
+
+def test_a_second_job_goes_on_with_the_same_encoder():
+    """Every job sends a copy of the splitter, and a worker has no room for an encoder per job."""
+    for module in (bpe, token_files):
+        first, second = (module._encoder(read_definition(FILE), pickle.loads(pickle.dumps(word_splitter()))) for _ in range(2))
+        assert first is second
